@@ -1,0 +1,23 @@
+"""Size-checked broadcasting of small dimension tables.
+
+A side is broadcast only when its row count is measured and below a bound, so
+a dimension that unexpectedly grows falls back to a shuffle join (which
+adaptive execution may still turn into a broadcast from run-time statistics).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A calendar holds one row per day (about 366 per year); product and store
+# dimensions hold thousands to tens of thousands of rows. Two million rows of a
+# few narrow columns stay well under a hundred megabytes on every executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
