@@ -38,6 +38,19 @@ MERGED_COLUMNS = [
 ]
 
 
+# Additive weekly totals and the merged-line column each one sums.
+ADDITIVE = {
+    "sum_qty": "sales_qty",
+    "sum_amt": "sales_amt",
+    "sum_cost": "sales_cost",
+    "no_stock_instance": "out_of_stock_flg",
+    "total_low_stock_impact": "stock_event_score",
+    "potential_low_stock_impact": "low_stock_amt",
+    "no_stock_impact": "no_stock_amt",
+    "low_stock_instances": "low_stock_flg",
+}
+
+
 def calendar_days(calendar: DataFrame) -> DataFrame:
     """Calendar rows keyed by ``trans_dt`` for matching sales lines (duplicates kept)."""
     return calendar.select(F.col("cal_dt").alias("trans_dt"), "day_of_wk_num")
@@ -86,18 +99,13 @@ def merged_lines(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) ->
     return with_line_flags(match_lines(sales, inventory, calendar)).select(*MERGED_COLUMNS)
 
 
-def weekly_totals(merged: DataFrame) -> DataFrame:
-    """All additive weekly metrics in one aggregation over the merged lines."""
+def weekly_totals(merged: DataFrame, *extra: Column) -> DataFrame:
+    """All additive weekly metrics in one aggregation over the merged lines.
+
+    ``extra`` aggregate columns are computed in the same pass.
+    """
     return merged.groupBy(*K).agg(
-        F.sum("sales_qty").alias("sum_qty"),
-        F.sum("sales_amt").alias("sum_amt"),
-        F.sum("sales_cost").alias("sum_cost"),
-        F.sum("out_of_stock_flg").alias("no_stock_instance"),
-        F.sum("stock_event_score").alias("total_low_stock_impact"),
-        F.sum("low_stock_amt").alias("potential_low_stock_impact"),
-        F.sum("no_stock_amt").alias("no_stock_impact"),
-        F.sum("low_stock_flg").alias("low_stock_instances"),
-    )
+        *[F.sum(source).alias(name) for name, source in ADDITIVE.items()], *extra)
 
 
 def week_ends(calendar: DataFrame) -> DataFrame:
@@ -126,23 +134,36 @@ def week_end_stock(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def metric_columns(prefix: str = "") -> list[Column]:
+    """The thirteen metric columns from additive totals named ``{prefix}sum_qty`` etc.
+
+    Closing stock (``end_week_inventory``, ``end_week_order_qty``) is shared.
+    """
+    def c(name: str) -> Column:
+        return F.col(prefix + name)
+
+    qty = round_money(c("sum_qty"))
+    return [
+        qty.alias("total_sales_qty"),
+        round_money(c("sum_amt")).alias("total_sales_amt"),
+        round_money(c("sum_cost")).alias("total_sales_cost"),
+        round_ratio(c("sum_amt"), c("sum_qty")).alias("avg_sales_price"),
+        F.round(c("no_stock_instance") / F.lit(7) * F.lit(100), 2).alias("percentage_store_stock"),
+        c("no_stock_instance").alias("no_stock_instance"),
+        F.col("end_week_inventory"),
+        F.col("end_week_order_qty"),
+        c("total_low_stock_impact").alias("total_low_stock_impact"),
+        c("potential_low_stock_impact").alias("potential_low_stock_impact"),
+        c("no_stock_impact").alias("no_stock_impact"),
+        c("low_stock_instances").alias("low_stock_instances"),
+        truncated_ratio(F.col("end_week_inventory"), qty).alias("weeks_of_supply"),
+    ]
+
+
 def finish_weekly(totals: DataFrame) -> DataFrame:
     """Rounded and derived columns of the weekly fact, in contract order."""
     return totals.select(
-        *K,
-        round_money("sum_qty").alias("total_sales_qty"),
-        round_money("sum_amt").alias("total_sales_amt"),
-        round_money("sum_cost").alias("total_sales_cost"),
-        round_ratio("sum_amt", "sum_qty").alias("avg_sales_price"),
-        F.round(F.col("no_stock_instance") / F.lit(7) * F.lit(100), 2).alias("percentage_store_stock"),
-        "no_stock_instance",
-        "end_week_inventory",
-        "end_week_order_qty",
-        "total_low_stock_impact",
-        "potential_low_stock_impact",
-        "no_stock_impact",
-        "low_stock_instances",
-        truncated_ratio("end_week_inventory", round_money("sum_qty")).alias("weeks_of_supply"),
+        *K, *metric_columns(),
         *[c for c in totals.columns if c == "has_week_end_stock"],
     )
 

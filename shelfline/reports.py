@@ -10,8 +10,12 @@ derived from the data where a fixed value would not fit every feed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfline.operators import weekly
+from shelfline.operators import audits, documented, reporting, revisions, weekly
+from shelfline.plans import merge
+from shelfline.session import work_dir
+from shelfline.sources.fact_store import write_fact_table
 from shelfline.sources.tables import read_retail
 
 
@@ -44,3 +48,119 @@ def weekly_fact_with_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_transaction_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Matched sales lines and distinct baskets per week, product and store."""
     return weekly.weekly_transaction_counts(*_facts(spark, folder))
+
+
+def _dims(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_retail(spark, folder, "product"), read_retail(spark, folder, "store")
+
+
+def out_of_stock_day_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Documented in-stock metric: share of a week's days a product was out of stock."""
+    return documented.out_of_stock_day_ratio(read_retail(spark, folder, "inventory"),
+                                             read_retail(spark, folder, "calendar"))
+
+
+def net_low_stock_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Documented metric 9: low-stock revenue less the value of stock on hand."""
+    return documented.net_low_stock_impact(*_facts(spark, folder))
+
+
+def fractional_weeks_of_supply(spark: SparkSession, folder: str) -> DataFrame:
+    """Documented metric 13: closing stock over units sold, to two places."""
+    return documented.fractional_weeks_of_supply(*_facts(spark, folder))
+
+
+def weekly_star_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly fact labelled with product, store and calendar attributes."""
+    product, store = _dims(spark, folder)
+    return reporting.weekly_star_view(weekly_fact(spark, folder), product, store,
+                                      read_retail(spark, folder, "calendar"))
+
+
+def category_week_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly sales and stock-impact totals per product category."""
+    return reporting.category_week_rollup(weekly_fact(spark, folder),
+                                          read_retail(spark, folder, "product"))
+
+
+def market_week_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly sales and stock-impact totals per store market."""
+    return reporting.market_week_rollup(weekly_fact(spark, folder),
+                                        read_retail(spark, folder, "store"))
+
+
+def top_low_stock_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week, the ten products with the most revenue sold from low stock."""
+    return reporting.top_low_stock_products(weekly_fact(spark, folder), k=10)
+
+
+def weekly_units_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of weekly units per product."""
+    return reporting.weekly_units_quantiles(weekly_fact(spark, folder))
+
+
+def approx_weekly_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct products sold per store and week."""
+    return reporting.approx_weekly_distinct_products(read_retail(spark, folder, "sales"))
+
+
+def dropped_sales_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sales line the weekly fact leaves out, with the first reason."""
+    return audits.dropped_sales_audit(*_facts(spark, folder))
+
+
+def inventory_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory (day, store, product) keys held by several rows."""
+    return audits.inventory_duplicate_keys(read_retail(spark, folder, "inventory"))
+
+
+def sales_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines that repeat exactly, with their number of copies."""
+    return audits.sales_duplicate_lines(read_retail(spark, folder, "sales"))
+
+
+def inventory_gap_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days inside each store and product's inventory history with no row."""
+    return audits.inventory_gap_days(read_retail(spark, folder, "inventory"))
+
+
+def flag_stock_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory rows whose out-of-stock flag contradicts the quantity on hand."""
+    return audits.flag_stock_mismatch(read_retail(spark, folder, "inventory"))
+
+
+def stockout_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive out-of-stock days per store and product."""
+    return audits.stockout_streaks(read_retail(spark, folder, "inventory"))
+
+
+def newest_tenth_threshold(sales: DataFrame) -> int:
+    """A trans_id threshold leaving the newest tenth of the basket-id range above it.
+
+    Basket ids grow over time, so lines above it stand for a later batch.
+    """
+    low, high = sales.agg(F.min("trans_id"), F.max("trans_id")).first()
+    if low is None:
+        return 0
+    return low + (high - low) * 9 // 10
+
+
+def fact_revisions(spark: SparkSession, folder: str, threshold: int | None = None) -> DataFrame:
+    """Weekly fact rows that change or appear when the later batch of lines is added."""
+    sales, inventory, calendar = _facts(spark, folder)
+    t = newest_tenth_threshold(sales) if threshold is None else threshold
+    return revisions.fact_revisions(sales, inventory, calendar, t)
+
+
+def weekly_fact_merge(spark: SparkSession, folder: str, threshold: int | None = None,
+                      table_path: str | None = None) -> DataFrame:
+    """Publish the fact of the earlier batch, then upsert the weeks the later batch touches."""
+    sales, inventory, calendar = _facts(spark, folder)
+    t = newest_tenth_threshold(sales) if threshold is None else threshold
+    earlier = sales.where(revisions.earlier_batch(F.col("trans_id"), t))
+    later = sales.where(~revisions.earlier_batch(F.col("trans_id"), t))
+    run = work_dir(spark, "weekly-fact-merge")
+    path = table_path or f"{run}/fact"
+    write_fact_table(weekly.weekly_fact(earlier, inventory, calendar), path)
+    return merge.merge_sales_batch(spark, path, later, sales, inventory, calendar,
+                                   staging_path=f"{run}/staging")

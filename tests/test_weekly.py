@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import math
+
 import pytest
-from helpers import assert_same_rows, data_dir
+from helpers import assert_same_rows, data_dir, duck_rows
 
 from shelfline import reports
-from shelfline.operators import weekly_sql
+from shelfline.operators import audits_sql, reporting_sql, weekly_sql
 
 CASES = [
     (reports.weekly_fact, weekly_sql.WEEKLY_FACT_SQL),
@@ -12,6 +14,20 @@ CASES = [
     (reports.week_end_stock, weekly_sql.WEEK_END_STOCK_SQL),
     (reports.weekly_fact_with_gaps, weekly_sql.WEEKLY_FACT_WITH_GAPS_SQL),
     (reports.weekly_transaction_counts, weekly_sql.WEEKLY_TRANSACTION_COUNTS_SQL),
+    (reports.out_of_stock_day_ratio, weekly_sql.OUT_OF_STOCK_DAY_RATIO_SQL),
+    (reports.net_low_stock_impact, weekly_sql.NET_LOW_STOCK_IMPACT_SQL),
+    (reports.fractional_weeks_of_supply, weekly_sql.FRACTIONAL_WEEKS_OF_SUPPLY_SQL),
+    (reports.fact_revisions, weekly_sql.FACT_REVISIONS_SQL),
+    (reports.weekly_star_view, reporting_sql.WEEKLY_STAR_VIEW_SQL),
+    (reports.category_week_rollup, reporting_sql.CATEGORY_WEEK_ROLLUP_SQL),
+    (reports.market_week_rollup, reporting_sql.MARKET_WEEK_ROLLUP_SQL),
+    (reports.top_low_stock_products, reporting_sql.TOP_LOW_STOCK_PRODUCTS_SQL),
+    (reports.dropped_sales_audit, audits_sql.DROPPED_SALES_AUDIT_SQL),
+    (reports.inventory_duplicate_keys, audits_sql.INVENTORY_DUPLICATE_KEYS_SQL),
+    (reports.sales_duplicate_lines, audits_sql.SALES_DUPLICATE_LINES_SQL),
+    (reports.inventory_gap_days, audits_sql.INVENTORY_GAP_DAYS_SQL),
+    (reports.flag_stock_mismatch, audits_sql.FLAG_STOCK_MISMATCH_SQL),
+    (reports.stockout_streaks, audits_sql.STOCKOUT_STREAKS_SQL),
 ]
 
 
@@ -20,3 +36,52 @@ CASES = [
 def test_matches_reference_sql(spark, report, sql, scale):
     folder = data_dir(scale)
     assert_same_rows(report(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_merge_equals_fact_over_all_lines(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(reports.weekly_fact_merge(spark, folder), weekly_sql.WEEKLY_FACT_SQL, folder)
+
+
+def test_merge_twice_changes_nothing(spark, scratch):
+    folder = data_dir("sf0.001")
+    table = f"{scratch}/fact"
+    first = sorted(map(tuple, reports.weekly_fact_merge(spark, folder, table_path=table).collect()))
+    again = sorted(map(tuple, reports.weekly_fact_merge(spark, folder, table_path=table).collect()))
+    assert first == again
+
+
+def test_distinct_products_within_five_percent(spark):
+    folder = data_dir("odd")
+    exact_cols, exact = duck_rows(
+        "SELECT CAST(trans_dt + CAST(6 - dayofweek(trans_dt) AS INTEGER) AS DATE), store_key, "
+        "count(DISTINCT prod_key) FROM retail_sales WHERE prod_key IS NOT NULL "
+        "AND store_key IS NOT NULL AND trans_dt IS NOT NULL GROUP BY 1, 2", folder)
+    want = {(str(w), s): n for w, s, n in exact}
+    got = {(str(r[0]), r[1]): r[2]
+           for r in reports.approx_weekly_distinct_products(spark, folder).collect()}
+    assert set(got) == set(want)
+    for key, n in want.items():
+        assert abs(got[key] - n) <= 0.05 * n, (key, got[key], n)
+
+
+def test_units_quantiles_rank_error(spark):
+    folder = data_dir("sf0.001")
+    _, rows = duck_rows(f"SELECT prod_key, total_sales_qty FROM ({weekly_sql.WEEKLY_FACT_SQL}) f "
+                        "WHERE total_sales_qty IS NOT NULL", folder)
+    values: dict[int, list] = {}
+    for prod, qty in rows:
+        values.setdefault(prod, []).append(qty)
+    result = {r["prod_key"]: r for r in reports.weekly_units_quantiles(spark, folder).collect()}
+    assert set(result) == set(values)
+    for prod, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        row = result[prod]
+        assert row["weeks"] == n
+        for q, got in ((0.5, row["p50"]), (0.9, row["p90"])):
+            exact_rank = math.ceil(q * n)
+            slack = max(1, 0.01 * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(r - exact_rank) for r in ranks) <= slack, (prod, q, got)
