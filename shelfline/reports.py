@@ -9,14 +9,18 @@ derived from the data where a fixed value would not fit every feed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators import audits, documented, reporting, revisions, weekly
+from shelfline.functions.dates import stamp_to_date
+from shelfline.operators import (audits, documented, feeds, reporting, revisions, triggers,
+                                 weekly)
 from shelfline.plans import merge
 from shelfline.session import work_dir
 from shelfline.sources.fact_store import write_fact_table
-from shelfline.sources.tables import read_retail
+from shelfline.sources.tables import read_retail, read_table
 
 
 def _facts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -164,3 +168,90 @@ def weekly_fact_merge(spark: SparkSession, folder: str, threshold: int | None =
     write_fact_table(weekly.weekly_fact(earlier, inventory, calendar), path)
     return merge.merge_sales_batch(spark, path, later, sales, inventory, calendar,
                                    staging_path=f"{run}/staging")
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "landing_objects")
+
+
+def stamp_range(listing: DataFrame) -> list[dt.date]:
+    """Every day from the earliest to the latest valid snapshot stamp of a listing.
+
+    Only the two bounds reach the driver.
+    """
+    dates = feeds.parse_snapshot_paths(listing).select(stamp_to_date("stamp").alias("d"))
+    low, high = dates.agg(F.min("d"), F.max("d")).first()
+    if low is None:
+        return []
+    return [low + dt.timedelta(days=i) for i in range((high - low).days + 1)]
+
+
+def default_run_date(listing: DataFrame) -> dt.date:
+    """The day before the latest valid snapshot stamp, so later stamps exist to be ignored."""
+    days = stamp_range(listing)
+    return days[-1] - dt.timedelta(days=1) if days else dt.date(1970, 1, 1)
+
+
+def parse_snapshot_path(spark: SparkSession, folder: str) -> DataFrame:
+    """Table name and date stamp of each landed snapshot object."""
+    return feeds.parse_snapshot_paths(_listing(spark, folder))
+
+
+def landing_list(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Non-empty files of one landing root (by default the first root listed)."""
+    listing = _listing(spark, folder)
+    if root is None:
+        root = feeds.landing_roots(listing).agg(F.min("feed_root")).first()[0] or ""
+    return feeds.landing_list(listing, root)
+
+
+def feed_ready(spark: SparkSession, folder: str,
+               run_dates: list[dt.date] | None = None) -> DataFrame:
+    """Per landing root and run date, whether all five snapshots arrived non-empty."""
+    listing = _listing(spark, folder)
+    return feeds.feed_ready(listing, run_dates or stamp_range(listing))
+
+
+def feed_missing(spark: SparkSession, folder: str,
+                 run_dates: list[dt.date] | None = None) -> DataFrame:
+    """Per landing root and run date, the snapshots that are absent or empty."""
+    listing = _listing(spark, folder)
+    return feeds.feed_missing(listing, run_dates or stamp_range(listing))
+
+
+def feed_manifest(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Per root and table, the newest present snapshot on or before the run date."""
+    listing = _listing(spark, folder)
+    return feeds.feed_manifest(listing, run_date or default_run_date(listing))
+
+
+def manifest_json(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Each root's manifest as the compact JSON the launch request carries."""
+    listing = _listing(spark, folder)
+    return feeds.manifest_json(feeds.feed_manifest(listing, run_date or default_run_date(listing)))
+
+
+def feed_gate(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Per root: ready, the missing tables and the launch manifest for the run date."""
+    listing = _listing(spark, folder)
+    return feeds.feed_gate(listing, run_date or default_run_date(listing))
+
+
+def snapshot_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots smaller than the previous snapshot of the same table."""
+    return feeds.snapshot_shrinkage(_listing(spark, folder))
+
+
+def business_date_stamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Each job start's business date stamp in the zone it names."""
+    return triggers.business_date_stamps(read_table(spark, folder, "job_triggers"))
+
+
+def scheduler_date_stamp(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduler's requested date as the stamp the transform receives."""
+    return triggers.scheduler_date_stamps(read_table(spark, folder, "job_triggers"))
+
+
+def trigger_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One effective run per landing root and requested date."""
+    return triggers.trigger_dedup(read_table(spark, folder, "job_triggers"))
