@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import stamp_to_date
+from shelfline.functions.paths import object_root
 from shelfline.operators import (audits, documented, feeds, reporting, revisions, triggers,
-                                 weekly)
-from shelfline.plans import merge
+                                 validation, weekly)
+from shelfline.operators.validation import table_of_file
+from shelfline.plans import loads, merge, publish
 from shelfline.session import work_dir
+from shelfline.sources import catalog, csv_files
 from shelfline.sources.fact_store import write_fact_table
-from shelfline.sources.tables import read_retail, read_table
+from shelfline.sources.tables import read_all_retail, read_retail, read_table
 
 
 def _facts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -255,3 +258,160 @@ def scheduler_date_stamp(spark: SparkSession, folder: str) -> DataFrame:
 def trigger_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One effective run per landing root and requested date."""
     return triggers.trigger_dedup(read_table(spark, folder, "job_triggers"))
+
+
+def last_calendar_day(spark: SparkSession, folder: str) -> dt.date:
+    """The calendar's last day: the default run date of the publishing jobs."""
+    return read_retail(spark, folder, "calendar").agg(F.max("cal_dt")).first()[0]
+
+
+def as_of_filter(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Sales lines dated on or before the run date, as the daily export selects them."""
+    r = run_date or last_calendar_day(spark, folder)
+    return publish.as_of(read_retail(spark, folder, "sales"), "trans_dt", r)
+
+
+def _first_feed_file(lines: DataFrame, table: str) -> tuple[str, str, str]:
+    """Root, stamp and URL of a table's file on the first date of the first landing root."""
+    files = (lines.select("file_url").where(F.col("line_no") == 1)
+             .select("file_url", object_root("file_url").alias("root"),
+                     F.regexp_extract("file_url", r"_([0-9]{8})\.csv$", 1).alias("stamp"),
+                     table_of_file("file_url").alias("table_name")))
+    first = (files.where(F.col("table_name") == table)
+             .orderBy("root", "stamp").select("root", "stamp", "file_url").first())
+    return first["root"], first["stamp"], first["file_url"]
+
+
+def csv_load_typed(spark: SparkSession, folder: str, file_url: str | None = None) -> DataFrame:
+    """A landed sales snapshot typed by position; fails on any line that does not fit."""
+    lines = read_table(spark, folder, "feed_lines")
+    url = file_url or _first_feed_file(lines, "sales")[2]
+    return validation.typed_rows(lines, url, "sales")
+
+
+def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bad landed CSV line with its reason."""
+    return validation.bad_lines(read_table(spark, folder, "feed_lines"))
+
+
+def csv_scan_inferred(spark: SparkSession, folder: str, file_url: str | None = None) -> DataFrame:
+    """A landed snapshot read with header names and inferred types.
+
+    The data lines are written as text to a new folder on shared storage and
+    read back by Spark's CSV reader with type inference; the header line gives
+    the column names.
+    """
+    lines = read_table(spark, folder, "feed_lines")
+    url = file_url or _first_feed_file(lines, "sales")[2]
+    own = lines.where(F.col("file_url") == url)
+    header = own.where(F.col("line_no") == 1).select("line").first()[0]
+    names = [n.strip().strip('"') for n in header.lstrip("\ufeff").rstrip("\r").split(",")]
+    path = work_dir(spark, "csv-scan") + "/lines"
+    own.where(F.col("line_no") > 1).select("line").write.text(path)
+    scanned = csv_files.read_inferred_csv(spark, path, header=False)
+    return scanned.toDF(*names[:len(scanned.columns)])
+
+
+def table_load(spark: SparkSession, folder: str, root: str | None = None,
+               stamp: str | None = None, database: str = "retail_raw") -> DataFrame:
+    """Load the five CSV files of one date into typed tables, or change nothing."""
+    lines = read_table(spark, folder, "feed_lines")
+    if root is None or stamp is None:
+        root, stamp, _ = _first_feed_file(lines, "calendar")
+    location = work_dir(spark, "catalog") + f"/{database}.db"
+    return loads.table_load(spark, lines, root, stamp, database, location)
+
+
+def table_replace(spark: SparkSession, folder: str, database: str = "retail_typed") -> DataFrame:
+    """Replace the typed store table with all store rows, enforcing declared lengths."""
+    catalog.create_namespace(spark, database, work_dir(spark, "catalog") + f"/{database}.db")
+    return catalog.replace_table(spark, read_retail(spark, folder, "store"), database, "store")
+
+
+def csv_snapshot_write(spark: SparkSession, folder: str, root: str | None = None,
+                       run_date: dt.date | None = None) -> DataFrame:
+    """Write the store table as a dated CSV snapshot and read it back typed."""
+    r = run_date or last_calendar_day(spark, folder)
+    path = f"{root or work_dir(spark, 'landing')}/store_{publish.stamp(r)}.csv"
+    csv_files.write_csv_snapshot(read_retail(spark, folder, "store"), path)
+    return csv_files.read_typed_csv(spark, path, "store")
+
+
+def snapshot_export(spark: SparkSession, folder: str, root: str | None = None,
+                    run_date: dt.date | None = None) -> DataFrame:
+    """Export the five tables as dated CSV snapshots; rows written per table."""
+    r = run_date or last_calendar_day(spark, folder)
+    return publish.snapshot_export(spark, read_all_retail(spark, folder),
+                                   root or work_dir(spark, "landing"), r)
+
+
+def dimension_publish(spark: SparkSession, folder: str, root: str | None = None,
+                      run_date: dt.date | None = None) -> DataFrame:
+    """Publish calendar, store and product as CSV for a run date; rows read back."""
+    r = run_date or last_calendar_day(spark, folder)
+    return publish.dimension_publish(spark, read_all_retail(spark, folder),
+                                     root or work_dir(spark, "published"), r)
+
+
+def parquet_snapshot_write(spark: SparkSession, folder: str, root: str | None = None,
+                           run_dates: tuple[dt.date, dt.date] | None = None,
+                           num_files: int | None = 4) -> DataFrame:
+    """Publish the fact as of R1, then R2, then R1 again; read back every run date."""
+    last = last_calendar_day(spark, folder)
+    r1, r2 = run_dates or (last - dt.timedelta(days=28), last)
+    out = root or work_dir(spark, "published")
+    tables = read_all_retail(spark, folder)
+    for r in (r1, r2, r1):
+        cut = publish.cut_tables(tables, r)
+        publish.write_fact_partition(
+            weekly.weekly_fact(cut["sales"], cut["inventory"], cut["calendar"]), out, r, num_files)
+    return publish.read_published_facts(spark, out)
+
+
+def _backfill(spark: SparkSession, folder: str, run_dates: list[dt.date],
+              root: str | None) -> DataFrame:
+    out = root or work_dir(spark, "published")
+    tables = read_all_retail(spark, folder)
+    publish.publish_range(spark, tables, out, run_dates,
+                          checkpoint_path=work_dir(spark, "full-fact"))
+    name = "published_weekly_fact_" + work_dir(spark, "t").rsplit("-", 1)[-1]
+    publish.register_published(spark, out, name)
+    return publish.verification_query(spark, name, run_dates)
+
+
+def weekly_fact_backfill(spark: SparkSession, folder: str, first: dt.date | None = None,
+                         last: dt.date | None = None, root: str | None = None) -> DataFrame:
+    """Publish every run date of a range (resuming after a stop); rows and sales per date."""
+    end = last or last_calendar_day(spark, folder)
+    start = first or end - dt.timedelta(days=7)
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    return _backfill(spark, folder, days, root)
+
+
+def published_catalog(spark: SparkSession, folder: str,
+                      run_dates: list[dt.date] | None = None,
+                      root: str | None = None) -> DataFrame:
+    """Register the published facts as one table by run date and run the verification query."""
+    last = last_calendar_day(spark, folder)
+    dates = run_dates or [last - dt.timedelta(days=14), last - dt.timedelta(days=7), last]
+    return _backfill(spark, folder, dates, root)
+
+
+def latest_ready_date(listing: DataFrame, root: str) -> dt.date | None:
+    """The latest run date on which a root's feed was complete."""
+    days = stamp_range(listing)
+    if not days:
+        return None
+    ready = feeds.feed_ready(listing.where(F.col("object_url").startswith(root + "/")), days)
+    return ready.where("ready").agg(F.max("run_date")).first()[0]
+
+
+def daily_refresh(spark: SparkSession, folder: str, feed_root: str | None = None,
+                  run_date: dt.date | None = None, root: str | None = None) -> DataFrame:
+    """Daily entry point: gate on the landed feed, compute the fact as of the run date, publish."""
+    listing = _listing(spark, folder)
+    feed = feed_root or feeds.landing_roots(listing).agg(F.min("feed_root")).first()[0]
+    r = run_date or latest_ready_date(listing, feed) or default_run_date(listing)
+    name = "published_weekly_fact_" + work_dir(spark, "t").rsplit("-", 1)[-1]
+    return publish.daily_refresh(spark, listing, feed, r, read_all_retail(spark, folder),
+                                 root or work_dir(spark, "published"), name)
