@@ -87,3 +87,5 @@ FROM starts s
 JOIN ends e ON e.store_key = s.store_key AND e.prod_key = s.prod_key AND e.cal_dt >= s.cal_dt
 GROUP BY s.store_key, s.prod_key, s.cal_dt
 """
+
+STOCKOUT_ALERTS_SQL = f"SELECT store_key, prod_key, start_dt FROM ({STOCKOUT_STREAKS_SQL}) s"

@@ -2,12 +2,13 @@
 
 Jobs that write intermediate or published data need a folder every executor
 can reach. On a cluster that is the folder named by ``spark.checkpoint.dir``;
-``work_dir`` reads it from the session and never falls back to a machine-local
-temporary folder.
+``work_dir`` reads it from the session and, on a cluster, never falls back to
+a machine-local temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,17 +40,20 @@ def build_session(master: str | None = None, app_name: str = "shelfline",
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Raises when the session has none: writing to a machine-local folder would
-    lose data when an executor is lost.
+    On a cluster the setting is required: a machine-local folder would lose
+    data when an executor is lost. A local-mode session runs on one machine,
+    so when it has no setting a new temporary folder is made and set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="shelfline-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
