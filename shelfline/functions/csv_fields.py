@@ -19,6 +19,10 @@ from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, Int
 # characters other than a comma; each match starts the line or follows a comma.
 FIELD_PATTERN = r'(?:^|,)(\s*"(?:[^"]|"")*"\s*|[^,]*)'
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Numbers are checked by pattern before casting: a failing cast is far slower
+# than a regular expression, and most bad values are not numbers at all.
+INTEGER = r"^[+-]?[0-9]+$"
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 TRUE_WORDS = ("true", "y")
 FALSE_WORDS = ("false", "n")
 
@@ -54,8 +58,10 @@ def typed_value(text: Column, data_type: DataType) -> Column:
     """``text`` converted to ``data_type``; null when empty or when it does not fit."""
     if isinstance(data_type, StringType):
         return text
-    if isinstance(data_type, (LongType, IntegerType, DecimalType)):
-        return text.try_cast(data_type)
+    if isinstance(data_type, (LongType, IntegerType)):
+        return F.when(text.rlike(INTEGER), text.try_cast(data_type))
+    if isinstance(data_type, DecimalType):
+        return F.when(text.rlike(DECIMAL), text.try_cast(data_type))
     if isinstance(data_type, DateType):
         return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
     if isinstance(data_type, BooleanType):

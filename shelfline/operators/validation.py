@@ -40,22 +40,25 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     """
     fields = schemas.table_schema(table).fields
     line = clean_line(F.col("line"))
-    texts = lines.select("file_url", "line_no", "line",
+    # Split once and unquote once per line; the per-field work below only
+    # indexes into the resulting array, keeping generated code small.
+    split = lines.select("file_url", "line_no", "line",
                          split_fields(line).alias("_fields"),
                          is_blank(line).alias("_blank"))
-    texts = texts.select(
-        "*", *[field_text(F.try_element_at("_fields", F.lit(i + 1))).alias(f"_t{i}")
-               for i in range(len(fields))])
+    texts = split.select("file_url", "line_no", "line", "_blank",
+                         F.size("_fields").alias("_count"),
+                         F.transform("_fields", field_text).alias("_texts"))
     typed = texts.select(
-        "*", *[typed_value(F.col(f"_t{i}"), f.dataType).alias(f.name)
+        "*", *[typed_value(F.try_element_at("_texts", F.lit(i + 1)), f.dataType).alias(f.name)
                for i, f in enumerate(fields)])
     bad_value = F.lit(False)
     for i, f in enumerate(fields):
-        bad_value = bad_value | (F.col(f"_t{i}").isNotNull() & F.col(f.name).isNull())
+        given = F.try_element_at("_texts", F.lit(i + 1)).isNotNull()
+        bad_value = bad_value | (given & F.col(f.name).isNull())
     for name in schemas.NOT_NULL.get(table, ()):
         bad_value = bad_value | F.col(name).isNull()
     reason = (F.when(F.col("_blank"), F.lit("blank"))
-              .when(F.size("_fields") != len(fields), F.lit("field_count"))
+              .when(F.col("_count") != len(fields), F.lit("field_count"))
               .when(bad_value, F.lit("bad_value")))
     return typed.select("file_url", "line_no", "line", *[f.name for f in fields],
                         reason.alias("reason"))
@@ -69,23 +72,48 @@ def header_reasons(lines: DataFrame, table: str) -> DataFrame:
             .select("file_url", "line_no", "line", F.lit("header").alias("reason")))
 
 
+def _by_table(values: dict[str, Column]) -> Column:
+    """A column choosing, per row, the expression of the row's table."""
+    choice = None
+    for table, value in values.items():
+        cond = F.col("table_name") == table
+        choice = F.when(cond, value) if choice is None else choice.when(cond, value)
+    return choice
+
+
 def validate_lines(lines: DataFrame) -> DataFrame:
-    """Every parsed line of the five tables' files with its reason (null when good).
+    """Every line of the five tables' files with its reason (null when good).
 
-    Files of other names are not checked.
+    One pass: each line is split and unquoted once, then checked against the
+    schema of its file's table. Files of other names are not checked.
     """
-    labelled = lines.withColumn("_table", table_of_file("file_url"))
-    checked = []
+    line = clean_line(F.col("line"))
+    split = (lines.withColumn("table_name", table_of_file("file_url"))
+             .where(F.col("table_name").isin(*schemas.TABLES))
+             .select("file_url", "line_no", "line", "table_name",
+                     split_fields(line).alias("_fields"), is_blank(line).alias("_blank")))
+    texts = split.select("file_url", "line_no", "line", "table_name", "_blank",
+                         F.size("_fields").alias("_count"),
+                         F.transform("_fields", field_text).alias("_texts"))
+    header = F.lower(F.regexp_replace(clean_line(F.col("line")), "^\ufeff", ""))
+    header_ok = _by_table({t: header == F.lit(",".join(schemas.column_names(t)))
+                           for t in schemas.TABLES})
+    count_ok = _by_table({t: F.col("_count") == len(schemas.column_names(t))
+                          for t in schemas.TABLES})
+    values_ok = {}
     for table in schemas.TABLES:
-        own = labelled.where(F.col("_table") == table).drop("_table")
-        data = parse_lines(own.where(F.col("line_no") > 1), table)
-        checked.append(header_reasons(own, table).withColumn("table_name", F.lit(table)))
-        checked.append(data.select("file_url", "line_no", "line", "reason")
-                       .withColumn("table_name", F.lit(table)))
-    result = checked[0]
-    for part in checked[1:]:
-        result = result.unionByName(part)
-    return result
+        ok = F.lit(True)
+        for i, f in enumerate(schemas.table_schema(table).fields):
+            text = F.try_element_at("_texts", F.lit(i + 1))
+            ok = ok & (text.isNull() | typed_value(text, f.dataType).isNotNull())
+            if f.name in schemas.NOT_NULL.get(table, ()):
+                ok = ok & typed_value(text, f.dataType).isNotNull()
+        values_ok[table] = ok
+    reason = (F.when(F.col("line_no") == 1, F.when(~header_ok, F.lit("header")))
+              .when(F.col("_blank"), F.lit("blank"))
+              .when(~count_ok, F.lit("field_count"))
+              .when(~_by_table(values_ok), F.lit("bad_value")))
+    return texts.select("file_url", "line_no", "line", "table_name", reason.alias("reason"))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
