@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality audits.
+"""Check SQL (DuckDB dialect) for the data-quality audits.
 
 Where the Spark operator uses a shortcut (a week mask of stocked days, gaps
 between consecutive present days, islands by row number), the SQL states the

@@ -1,6 +1,6 @@
 """Metrics as the metrics documentation defines them.
 
-The published weekly fact follows the original job's code where the
+The published weekly fact keeps its established definitions where the
 documentation differs. These operators give the documented forms:
 
 * out-of-stock **days** in the week over seven, whether or not anything sold;

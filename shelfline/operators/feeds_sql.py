@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the landing-area and job-start checks.
+"""Check SQL (DuckDB dialect) for the landing-area and job-start checks.
 
 Default run dates follow the reports module: every day from the earliest to
 the latest valid snapshot stamp in the listing, and, for single-date checks,

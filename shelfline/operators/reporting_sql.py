@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dashboard reports over the weekly fact."""
+"""Check SQL (DuckDB dialect) for the dashboard reports over the weekly fact."""
 
 from shelfline.operators.weekly_sql import WEEKLY_FACT_SQL
 

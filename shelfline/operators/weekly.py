@@ -161,7 +161,7 @@ def metric_columns(prefix: str = "") -> list[Column]:
 
 
 def finish_weekly(totals: DataFrame) -> DataFrame:
-    """Rounded and derived columns of the weekly fact, in contract order."""
+    """Rounded and derived columns of the weekly fact, in published column order."""
     return totals.select(
         *K, *metric_columns(),
         *[c for c in totals.columns if c == "has_week_end_stock"],

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the weekly fact and its variants.
+"""Check SQL (DuckDB dialect) for the weekly fact and its variants.
 
 Each constant states in plain SQL what the matching Spark function returns,
 over tables registered under their stored names (``retail_sales`` and so on).

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the export and publishing jobs.
+"""Check SQL (DuckDB dialect) for the export and publishing jobs.
 
 Run dates default to the calendar's last day, as in the reports module.
 """

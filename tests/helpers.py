@@ -1,4 +1,4 @@
-"""Shared helpers for tests: DuckDB reference runs and row-multiset comparison."""
+"""Shared helpers for tests: DuckDB check runs and row-multiset comparison."""
 
 from __future__ import annotations
 

@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 @pytest.mark.parametrize("report,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, report, sql, scale):
+def test_matches_check_sql(spark, report, sql, scale):
     folder = data_dir(scale)
     assert_same_rows(report(spark, folder), sql, folder)
 
