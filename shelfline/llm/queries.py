@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import repeats
+from shelfline.llm import mixing, quality_rules, repeats
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +17,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.remove_repeats(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def adaptive_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's rule counts and whether it stays."""
+    return quality_rules.judged(_table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the training mix takes, in training order."""
+    order = mixing.training_order(_table(spark, folder, "documents"))
+    return order.select("doc_id", "size", "source_size", "target", "taken", "positions", "source")
