@@ -24,7 +24,7 @@ MIN_GROUP = 200
 #: A measure fails beyond this many quartile distances from the quartiles.
 REACH = 3.0
 #: The least distance of a limit from the quartile, so that groups of very even texts stay whole.
-SLACK = {"symbol_share": 0.1, "capital_share": 0.2, "line_share": 0.2, "repeat_share": 0.2,
+SLACK = {"symbol_share": 0.1, "capital_share": 0.2, "line_share": 0.5, "repeat_share": 0.4,
          "word_length": 2.0}
 
 
