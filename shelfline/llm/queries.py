@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import mixing, quality_rules, repeats
+from shelfline.llm import mixing, quality_rules, repeats, similar
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +28,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the training mix takes, in training order."""
     order = mixing.training_order(_table(spark, folder, "documents"))
     return order.select("doc_id", "size", "source_size", "target", "taken", "positions", "source")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near-duplicates, named by its smallest id."""
+    return similar.near_duplicates(_table(spark, folder, "documents"))
