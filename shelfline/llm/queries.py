@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import mixing, quality_rules, repeats, similar
+from shelfline.llm import language, mixing, quality_model, quality_rules, repeats, similar
+from shelfline.llm.learning import fold
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +34,23 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near-duplicates, named by its smallest id."""
     return similar.near_duplicates(_table(spark, folder, "documents"))
+
+
+def _with_folds(scores: DataFrame, folds: int, held_out: int) -> DataFrame:
+    return scores.withColumn("held_out", fold("doc_id", folds) == held_out)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is a good one, learned from two thirds of the labels."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = quality_model.train(docs, labels.where(fold("doc_id", 3) != 1))
+    return _with_folds(quality_model.scored(docs, model), 3, 1).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of those that state it."""
+    docs = _table(spark, folder, "documents")
+    filters = language.train(docs.where(fold("doc_id", 4) != 2))
+    return _with_folds(language.identified(docs, filters), 4, 2).select(
+        "doc_id", "held_out", "lang_pred", "score")
