@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import language, mixing, quality_model, quality_rules, repeats, similar
+from shelfline.llm import (
+    language,
+    markov,
+    mixing,
+    quality_model,
+    quality_rules,
+    repeats,
+    similar,
+    toxicity,
+)
 from shelfline.llm.learning import fold
 
 
@@ -54,3 +63,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     filters = language.train(docs.where(fold("doc_id", 4) != 2))
     return _with_folds(language.identified(docs, filters), 4, 2).select(
         "doc_id", "held_out", "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, learned from two thirds of the labels."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.train(docs, labels.where(fold("doc_id", 3) != 1))
+    return _with_folds(quality_model.scored(docs, model), 3, 1).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood of each document, learned from six sevenths of them."""
+    docs = _table(spark, folder, "documents")
+    scores = markov.likelihoods(docs, docs.where(fold("doc_id", 7) != 2))
+    return _with_folds(scores, 7, 2).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
