@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import (
+    decontamination,
     language,
+    licenses,
     markov,
     mixing,
     quality_model,
@@ -79,3 +81,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = markov.likelihoods(docs, docs.where(fold("doc_id", 7) != 2))
     return _with_folds(scores, 7, 2).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences each document names."""
+    return licenses.scanned(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that stand in documents."""
+    return decontamination.leaks(_table(spark, folder, "documents"),
+                                 _table(spark, folder, "benchmark"))
