@@ -64,10 +64,10 @@ class ItemIndex:
             for d in range(len(block)):
                 own = hashes[first[d]:first[d + 1]]
                 for piece in np.array_split(own, -(-len(own) // STRIDE)) if len(own) else ():
-                    answer = max(1, int(len(piece) * ANSWER_SHARE))
+                    answer = max(3, int(len(piece) * ANSWER_SHARE))
                     item.append(ids[block.first_row + d])
                     words.append(piece)
-                    self.parts.append((_triples(piece[:-answer] if len(piece) > answer else piece),
+                    self.parts.append((_triples(piece[:-answer] if len(piece) >= answer + 3 else piece),
                                        _triples(piece[-answer:])))
         self.items = np.array(item, np.int64)
         n = len(words)
@@ -145,7 +145,7 @@ def leaks(docs: DataFrame, items: DataFrame, max_items: int = MAX_ITEMS) -> Data
     ``question_share`` and ``answer_share`` how much of either part it repeats,
     and ``first_word`` where the passage starts. ``items`` needs ``item_id`` and
     ``text``, whose last third is taken as the answer. Null and empty texts and
-    items match nothing; repeated items are each reported.
+    items under three words match nothing; repeated items are each reported.
     """
     kinds = [("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()),
              ("question_share", pa.float64()), ("answer_share", pa.float64()),
