@@ -29,12 +29,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages out of texts that an earlier document has, and drop texts left empty.
 
-    A cut inside a character drops that character. Texts without a cut stay as they are.
+    A cut inside a character drops what is left of it (and replacement characters with it).
+    Texts without a cut stay as they are.
     """
     found = repeats.remove_repeats(docs)
     kept = found.select(
         "doc_id", "n_removed",
-        F.when(F.col("n_removed") > 0, F.decode(F.col("kept"), F.lit("UTF-8"))).alias("_kept"))
+        F.when(F.col("n_removed") > 0, F.make_valid_utf8(
+            F.col("kept").cast("string"))).alias("_kept"))
     text = F.when(F.col("n_removed") > 0, F.regexp_replace("_kept", "�", "")).otherwise(
         F.col("text"))
     changed = docs.join(kept, "doc_id").withColumn("text", text).where(
