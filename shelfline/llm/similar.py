@@ -11,7 +11,9 @@ bounds them all at once, which is what the R-tree's nodes are for.
    ``ORDERS`` random orders. Two sets of similarity s agree under one order with
    probability s, so a pair at 0.75 is missed with probability 0.25^16, about
    2e-10: no more than the hashes themselves may fail. Each meeting builds an
-   R-tree; pairs that survive the bound are candidates.
+   R-tree; pairs that survive the bound, and whose sketches agree often enough,
+   are candidates. The sketch keeps texts that only share a passage from hanging
+   together with everything that has it.
 3. Candidates that hang together are brought into one place with their texts and
    compared exactly. Documents known to be linked already are not compared.
 
@@ -35,12 +37,16 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 GROUPS = 32
 ORDERS = 16
+#: A document's sketch: a byte of its smallest shingle under each of so many orders. Similar sets
+#: agree in fewer than MIN_AGREED places with a probability under 1e-10.
+SKETCH = 32
+MIN_AGREED = 7
 NODE = 64
 #: Most points, and most shingles, that one task compares with each other.
 MAX_POINTS = 200_000
 MAX_SHINGLES = 3_000_000
 
-_FACTORS = mix(np.arange(1, 1 + max(ORDERS, SHINGLE_WORDS), dtype=np.uint64)) | np.uint64(1)
+_FACTORS = mix(np.arange(1, 1 + max(SKETCH, SHINGLE_WORDS), dtype=np.uint64)) | np.uint64(1)
 _LINK = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -84,18 +90,20 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.diff(first)
             filled = np.flatnonzero(sizes)
             content = np.zeros(len(block), np.uint64)
-            least = np.zeros((len(block), ORDERS), np.uint64)
+            least = np.zeros((len(block), SKETCH), np.uint64)
             if len(filled):
                 content[filled] = np.add.reduceat(mix(shingles), first[filled])
-                for i in range(ORDERS):
+                for i in range(SKETCH):
                     least[filled, i] = np.minimum.reduceat(shingles * _FACTORS[i], first[filled])
-            least = mix(least + np.arange(ORDERS, dtype=np.uint64)).view(np.int64)
-            points = group_counts(shingles, first)
+            least = mix(least + np.arange(SKETCH, dtype=np.uint64))
+            points = np.concatenate([group_counts(shingles, first).view(np.uint8),
+                                     least.astype(np.uint8)], axis=1)
+            keys = least[:, :ORDERS].ravel().view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 ids.slice(block.first_row, len(block)), pa.array(sizes, pa.int64()),
                 pa.array(content.view(np.int64)),
                 pa.ListArray.from_arrays(np.arange(len(block) + 1, dtype=np.int32) * ORDERS,
-                                         pa.array(least.ravel())),
+                                         pa.array(keys)),
                 pa.array([p.tobytes() for p in points], pa.binary()),
             ], names=["doc_id", "n_shingles", "content", "least", "point"])
 
@@ -167,10 +175,12 @@ def _root(parent: np.ndarray, i: int) -> int:
 def _candidates(similarity: float):
     """Link the points of one meeting that the bound lets pass, as stars."""
     def solve(table: pa.Table) -> pa.RecordBatch:
-        points = np.frombuffer(b"".join(table["point"].to_pylist()), np.int32).reshape(-1, GROUPS)
+        rows = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint8).reshape(
+            len(table), -1)
+        points, sketches = rows[:, :-SKETCH].copy().view(np.int32), rows[:, -SKETCH:]
         sizes = points.sum(axis=1)
         order = np.lexsort((*points.T[:2], sizes))
-        points, sizes = points[order], sizes[order]
+        points, sketches, sizes = points[order], sketches[order], sizes[order]
         ids = table["doc_id"].to_numpy()[order]
         parent = np.arange(len(ids))
         starts = np.arange(0, len(ids), NODE)
@@ -187,7 +197,8 @@ def _candidates(similarity: float):
                         parent[theirs].max()):
                     continue
                 shared = np.minimum(points[mine, None], points[None, theirs]).sum(axis=2)
-                passed = shared >= needed(sizes[mine, None], sizes[None, theirs], similarity)
+                passed = (shared >= needed(sizes[mine, None], sizes[None, theirs], similarity)) & (
+                    (sketches[mine, None] == sketches[None, theirs]).sum(axis=2) >= MIN_AGREED)
                 if x == y:
                     passed = np.triu(passed, 1)
                 for i, j in zip(*np.nonzero(passed), strict=True):
