@@ -119,29 +119,32 @@ class Model:
 
 
 class _Stretches:
-    """A block's classes laid out as stretches: places by stretches, blanks at text ends."""
+    """A block's classes laid out as stretches, those with most words first.
+
+    At each step of a stretch the ones that still have a word are then a leading
+    part of every array.
+    """
 
     def __init__(self, model: Model, classes: np.ndarray, first: np.ndarray) -> None:
         self.model = model
         lengths = np.diff(first)
-        n = -(-lengths // STRETCH)
-        self.text_first = np.cumsum(n) - n
-        self.per_text = n
-        text = np.repeat(np.arange(len(lengths)), n)
+        self.per_text = -(-lengths // STRETCH)
+        self.text_first = np.cumsum(self.per_text) - self.per_text
+        text = np.repeat(np.arange(len(lengths)), self.per_text)
         begin = first[text] + (np.arange(len(text)) - self.text_first[text]) * STRETCH
-        place = begin + np.arange(STRETCH)[:, None]
-        self.real = place < first[text + 1]
-        self.classes = classes[np.minimum(place, len(classes) - 1)]
-        self.opening = self.text_first  # the first word of a text has no change before it
-        # Product of the changes of each stretch, scaled; a blank leaves it as it is.
-        product = np.broadcast_to(np.eye(STATES), (len(text), STATES, STATES)).copy()
-        scale = np.zeros(len(text))
-        for t in range(STRETCH):
-            stepped = (product.reshape(-1, STATES) @ model.change).reshape(product.shape)
+        words = np.minimum(first[text + 1] - begin, STRETCH)
+        order = np.argsort(-words, kind="stable")
+        self.place = np.argsort(order)  # where each stretch of each text stands now
+        self.live = [int(np.searchsorted(-words[order], -t)) for t in range(STRETCH)]
+        self.classes = [classes[begin[order[:k]] + t] for t, k in enumerate(self.live)]
+        self.opening = self.place[self.text_first]  # a text's first word has no change before it
+        # Product of the changes of each stretch, scaled.
+        product, scale = np.tile(np.eye(STATES), (len(text), 1, 1)), np.zeros(len(text))
+        for t, k in enumerate(self.live):
+            stepped = (product[:k].reshape(-1, STATES) @ model.change).reshape(k, STATES, STATES)
             if t == 0:
                 stepped[self.opening] = product[self.opening]
-            stepped *= model.give[self.classes[t]][:, None, :]
-            product = np.where(self.real[t][:, None, None], stepped, product)
+            np.multiply(stepped, model.give[self.classes[t]][:, None, :], out=product[:k])
             if t % 8 == 7:
                 top = product.max(axis=(1, 2)) + TINY
                 product /= top[:, None, None]
@@ -155,7 +158,7 @@ class _Stretches:
         before = np.zeros((len(self.scale), STATES))
         for i in range(int(self.per_text.max(initial=0))):
             live = np.flatnonzero(self.per_text > i)
-            at = self.text_first[live] + i
+            at = self.place[self.text_first[live] + i]
             before[at] = state[live]
             after = np.einsum("ns,nst->nt", state[live], self.product[at])
             total = after.sum(axis=1) + TINY
@@ -170,40 +173,40 @@ class _Stretches:
         state, after = np.ones((n, STATES)), np.ones((len(self.scale), STATES))
         for i in range(int(self.per_text.max(initial=0)) - 1, -1, -1):
             live = np.flatnonzero(self.per_text > i)
-            at = self.text_first[live] + i
+            at = self.place[self.text_first[live] + i]
             after[at] = state[live]
             earlier = np.einsum("nst,nt->ns", self.product[at], state[live])
             state[live] = earlier / (earlier.sum(axis=1, keepdims=True) + TINY)
-        counts = np.zeros((1 + STATES + OWN_CLASS + SHAPES, STATES))
-        states, state = np.zeros((STRETCH, *before.shape)), before
-        for t in range(STRETCH):
-            moved = state @ self.model.change
+        start, change = np.zeros((1, STATES)), np.zeros((STATES, STATES))
+        given = [self.model.give[c] for c in self.classes]
+        states, state = [], before
+        for t, k in enumerate(self.live):
+            moved = state[:k] @ self.model.change
             if t == 0:
                 moved[self.opening] = state[self.opening]
-            moved *= self.model.give[self.classes[t]]
+            moved *= given[t]
             moved /= moved.sum(axis=1, keepdims=True) + TINY
-            state = np.where(self.real[t][:, None], moved, state)
-            states[t] = state
+            states.append(moved)
+            state = moved
+        seen = [np.zeros(0)] * STRETCH
         for t in range(STRETCH - 1, -1, -1):
-            real = self.real[t]
-            seen = states[t] * after
-            seen = np.where(real[:, None], seen / (seen.sum(axis=1, keepdims=True) + TINY), 0)
-            for s in range(STATES):
-                counts[1 + STATES:, s] += np.bincount(self.classes[t], seen[:, s],
-                                                      OWN_CLASS + SHAPES)
-            ahead = self.model.give[self.classes[t]] * after
-            previous = (states[t - 1] if t else before).copy()
-            if t == 0:
-                counts[0] += seen[self.opening].sum(axis=0)
-                previous[self.opening] = 0
-            # Pairs of states before and at this word, each pair's weights adding to one.
-            norm = np.einsum("ns,st,nt->n", previous, self.model.change, ahead)
-            previous = previous * np.where(real & (norm > 0), 1 / (norm + TINY), 0)[:, None]
-            counts[1:1 + STATES] += (previous.T @ ahead) * self.model.change
+            k = self.live[t]
+            seen[t] = states[t] * after[:k]
+            seen[t] /= seen[t].sum(axis=1, keepdims=True) + TINY
+            ahead = given[t] * after[:k]
             back = ahead @ self.model.change.T
-            back /= back.sum(axis=1, keepdims=True) + TINY
-            after = np.where(real[:, None], back, after)
-        return counts
+            previous = (states[t - 1] if t else before)[:k]
+            # Pairs of states before and at this word, each pair's weights adding to one.
+            norm = 1 / ((previous * back).sum(axis=1, keepdims=True) + TINY)
+            if t == 0:
+                start += seen[t][self.opening].sum(axis=0)
+                norm[self.opening] = 0
+            change += ((previous * norm).T @ ahead) * self.model.change
+            after[:k] = back / (back.sum(axis=1, keepdims=True) + TINY)
+        classes, seen = np.concatenate(self.classes), np.concatenate(seen)
+        give = np.stack([np.bincount(classes, seen[:, s], OWN_CLASS + SHAPES)
+                         for s in range(STATES)], axis=1)
+        return np.concatenate([start, change, give])
 
 
 def _block_counts(model: Model, vocabulary: Vocabulary, block: Block) -> np.ndarray:
