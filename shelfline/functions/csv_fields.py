@@ -1,8 +1,6 @@
 """Parsing CSV lines held in a column, with built-in expressions only.
 
-A line is split into fields with one regular expression that respects double
-quotes (a doubled quote inside a quoted field stands for one quote). Each
-field is then converted to its declared type with ``try_cast``-style
+Spark's own CSV reader splits a line into text fields. Each field is then converted to its declared type with ``try_cast``-style
 functions, so a value that does not fit gives null instead of an error and
 the caller can tell a bad value (non-empty text, null result) from an empty
 field (null).
@@ -15,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, IntegerType,
                                LongType, StringType)
 
-# A field is either a quoted string (spaces around it allowed) or any run of
-# characters other than a comma; each match starts the line or follows a comma.
-FIELD_PATTERN = r'(?:^|,)(\s*"(?:[^"]|"")*"\s*|[^,]*)'
+FIELD_OPTIONS = {
+    "quote": '"', "escape": '"', "columnNameOfCorruptRecord": "malformed",
+    "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true",
+}
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Numbers are checked by pattern before casting: a failing cast is far slower
 # than a regular expression, and most bad values are not numbers at all.
@@ -36,22 +35,19 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def split_fields(line: Column) -> Column:
-    """The raw fields of a CSV line, quotes still in place."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+def split_fields(line: Column, count: int) -> Column:
+    """The line's fields as text: a struct of ``f0, f1, ...`` and ``malformed``.
 
+    ``malformed`` is null when the line has ``count`` fields. An empty unquoted
+    field is null; a quoted empty field is the empty string.
+    """
+    names = ", ".join(f"f{i} string" for i in range(count))
+    return F.from_csv(line, f"{names}, malformed string", FIELD_OPTIONS)
 
-def field_text(raw: Column) -> Column:
-    """A field's value: spaces around it dropped, quotes removed, doubled quotes undone.
 
-    An empty unquoted field is null; a quoted empty field is the empty string.
-    """
-    t = F.trim(raw)
-    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-    inside = t.substr(F.lit(2), F.length(t) - 2)
-    return (F.when(quoted, F.regexp_replace(inside, '""', '"'))
-            .when(t == "", F.lit(None).cast("string"))
-            .otherwise(t))
+def field_texts(fields: str, count: int) -> Column:
+    """The fields of a struct made by :func:`split_fields` as an array."""
+    return F.array(*[F.col(fields)[f"f{i}"] for i in range(count)])
 
 
 def typed_value(text: Column, data_type: DataType) -> Column:

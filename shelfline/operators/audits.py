@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import week_end_date
-from shelfline.operators.dimensions import bounded_broadcast
 from shelfline.schemas import column_names
 
 SATURDAY_BIT = 1 << 6
@@ -36,7 +35,7 @@ def dropped_sales_audit(sales: DataFrame, inventory: DataFrame,
     lines = (sales.select("trans_id", "prod_key", "store_key", "trans_dt", "sales_qty",
                           "sales_amt")
              .withColumn("end_day_of_wk", week_end_date("trans_dt")))
-    in_calendar = bounded_broadcast(
+    in_calendar = (
         calendar.select(F.col("cal_dt").alias("trans_dt")).distinct()
         .withColumn("in_calendar", F.lit(True)))
     stock_weeks = (inventory

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import week_end_date
 from shelfline.functions.money import round_ratio
-from shelfline.operators.dimensions import bounded_broadcast
 from shelfline.operators.weekly import K, merged_lines, week_end_stock, weekly_fact
 
 
@@ -27,7 +26,7 @@ def out_of_stock_day_ratio(inventory: DataFrame, calendar: DataFrame) -> DataFra
     once and a null flag counts as in stock. The single distinct aggregate is
     planned with one shuffle on the weekly key.
     """
-    days = bounded_broadcast(calendar.select("cal_dt").distinct())
+    days = calendar.select("cal_dt").distinct()
     rows = (inventory
             .where(F.col("prod_key").isNotNull() & F.col("store_key").isNotNull())
             .join(days, "cal_dt", "left_semi")

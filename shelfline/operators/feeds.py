@@ -65,7 +65,10 @@ def landing_roots(listing: DataFrame) -> DataFrame:
 
 
 def _date_array(run_dates: Iterable[dt.date]):
-    return F.array(*[F.lit(d).cast("date") for d in sorted(set(run_dates))])
+    days = sorted(set(run_dates))
+    if days and len(days) == (days[-1] - days[0]).days + 1:  # a range needs no list in the plan
+        return F.sequence(F.lit(days[0]), F.lit(days[-1]))
+    return F.array(*[F.lit(d).cast("date") for d in days]).cast("array<date>")
 
 
 def _required_present(listing: DataFrame) -> DataFrame:

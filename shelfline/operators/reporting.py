@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import week_end_date
-from shelfline.operators.dimensions import bounded_broadcast
 
 
 def weekly_star_view(fact: DataFrame, product: DataFrame, store: DataFrame,
@@ -28,9 +27,9 @@ def weekly_star_view(fact: DataFrame, product: DataFrame, store: DataFrame,
                         "market_name").where(F.col("store_key").isNotNull())
     cal = calendar.select(F.col("cal_dt").alias("end_day_of_wk"), "yr_wk_num", "yr_mnth_num")
     return (fact
-            .join(bounded_broadcast(prod), "prod_key", "left")
-            .join(bounded_broadcast(stor), "store_key", "left")
-            .join(bounded_broadcast(cal), "end_day_of_wk", "left")
+            .join(prod, "prod_key", "left")
+            .join(stor, "store_key", "left")
+            .join(cal, "end_day_of_wk", "left")
             .select(*fact.columns, "prod_name", "brand_name", "category_name",
                     "subcategory_name", "store_desc", "city", "region", "market_name",
                     "yr_wk_num", "yr_mnth_num"))
@@ -40,7 +39,7 @@ def category_week_rollup(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Weekly totals per product category (the smallest non-null name of a product key)."""
     category = (product.where(F.col("prod_key").isNotNull())
                 .groupBy("prod_key").agg(F.min("category_name").alias("category_name")))
-    labelled = fact.join(bounded_broadcast(category), "prod_key", "left")
+    labelled = fact.join(category, "prod_key", "left")
     return labelled.groupBy("end_day_of_wk", "category_name").agg(
         F.sum("total_sales_qty").alias("total_sales_qty"),
         F.sum("total_sales_amt").alias("total_sales_amt"),
@@ -57,7 +56,7 @@ def market_week_rollup(fact: DataFrame, store: DataFrame) -> DataFrame:
     """Weekly totals per store market (the smallest non-null market key of a store key)."""
     market = (store.where(F.col("store_key").isNotNull())
               .groupBy("store_key").agg(F.min("market_key").alias("market_key")))
-    labelled = fact.join(bounded_broadcast(market), "store_key", "left")
+    labelled = fact.join(market, "store_key", "left")
     return labelled.groupBy("end_day_of_wk", "market_key").agg(
         F.sum("total_sales_amt").alias("total_sales_amt"),
         F.sum("total_sales_cost").alias("total_sales_cost"),
@@ -99,11 +98,11 @@ def weekly_units_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame
                     F.col("q")[1].cast("decimal(38,2)").alias("p90")))
 
 
-def approx_weekly_distinct_products(sales: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct products sold per store and week (HyperLogLog++)."""
+def approx_weekly_distinct_products(sales: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Estimated distinct products sold per store and week (HyperLogLog sketch)."""
     lines = sales.where(F.col("prod_key").isNotNull() & F.col("store_key").isNotNull()
                         & F.col("trans_dt").isNotNull())
     return (lines.withColumn("end_day_of_wk", week_end_date("trans_dt"))
             .groupBy("end_day_of_wk", "store_key")
-            .agg(F.approx_count_distinct("prod_key", relative_sd).cast("double")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("prod_key", log2_size)).cast("double")
                  .alias("distinct_products")))

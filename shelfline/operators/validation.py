@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline import schemas
-from shelfline.functions.csv_fields import (clean_line, field_text, is_blank, split_fields,
+from shelfline.functions.csv_fields import (clean_line, field_texts, is_blank, split_fields,
                                             typed_value)
 
 FILE_TABLE_PATTERN = r"/([a-z_]+)_[0-9]{8}\.csv$"
@@ -40,14 +40,14 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     """
     fields = schemas.table_schema(table).fields
     line = clean_line(F.col("line"))
-    # Split once and unquote once per line; the per-field work below only
-    # indexes into the resulting array, keeping generated code small.
+    # Split once per line; the per-field work below only indexes into the
+    # resulting array, keeping generated code small.
     split = lines.select("file_url", "line_no", "line",
-                         split_fields(line).alias("_fields"),
+                         split_fields(line, len(fields)).alias("_fields"),
                          is_blank(line).alias("_blank"))
     texts = split.select("file_url", "line_no", "line", "_blank",
-                         F.size("_fields").alias("_count"),
-                         F.transform("_fields", field_text).alias("_texts"))
+                         F.col("_fields.malformed").isNull().alias("_whole"),
+                         field_texts("_fields", len(fields)).alias("_texts"))
     typed = texts.select(
         "*", *[typed_value(F.try_element_at("_texts", F.lit(i + 1)), f.dataType).alias(f.name)
                for i, f in enumerate(fields)])
@@ -58,18 +58,15 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     for name in schemas.NOT_NULL.get(table, ()):
         bad_value = bad_value | F.col(name).isNull()
     reason = (F.when(F.col("_blank"), F.lit("blank"))
-              .when(F.col("_count") != len(fields), F.lit("field_count"))
+              .when(~F.col("_whole"), F.lit("field_count"))
               .when(bad_value, F.lit("bad_value")))
     return typed.select("file_url", "line_no", "line", *[f.name for f in fields],
-                        reason.alias("reason"))
+                        _settled(reason).alias("reason"))
 
 
-def header_reasons(lines: DataFrame, table: str) -> DataFrame:
-    """Header lines (line 1) that do not name the table's columns, with reason ``header``."""
-    expected = ",".join(schemas.column_names(table))
-    text = F.lower(F.regexp_replace(clean_line(F.col("line")), "^\ufeff", ""))
-    return (lines.where((F.col("line_no") == 1) & (text != F.lit(expected)))
-            .select("file_url", "line_no", "line", F.lit("header").alias("reason")))
+def _settled(reason: Column) -> Column:
+    """The reason behind a generator, so that filters on it run after the parse, not in it."""
+    return F.explode_outer(F.array(reason))
 
 
 def _by_table(values: dict[str, Column]) -> Column:
@@ -88,18 +85,19 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     schema of its file's table. Files of other names are not checked.
     """
     line = clean_line(F.col("line"))
+    counts = {t: len(schemas.column_names(t)) for t in schemas.TABLES}
     split = (lines.withColumn("table_name", table_of_file("file_url"))
              .where(F.col("table_name").isin(*schemas.TABLES))
              .select("file_url", "line_no", "line", "table_name",
-                     split_fields(line).alias("_fields"), is_blank(line).alias("_blank")))
-    texts = split.select("file_url", "line_no", "line", "table_name", "_blank",
-                         F.size("_fields").alias("_count"),
-                         F.transform("_fields", field_text).alias("_texts"))
+                     *[F.when(F.col("table_name") == t, split_fields(line, n)).alias(f"_{t}")
+                       for t, n in counts.items()], is_blank(line).alias("_blank")))
+    texts = split.select(
+        "file_url", "line_no", "line", "table_name", "_blank",
+        _by_table({t: F.col(f"_{t}.malformed").isNull() for t in counts}).alias("_whole"),
+        _by_table({t: field_texts(f"_{t}", n) for t, n in counts.items()}).alias("_texts"))
     header = F.lower(F.regexp_replace(clean_line(F.col("line")), "^\ufeff", ""))
     header_ok = _by_table({t: header == F.lit(",".join(schemas.column_names(t)))
                            for t in schemas.TABLES})
-    count_ok = _by_table({t: F.col("_count") == len(schemas.column_names(t))
-                          for t in schemas.TABLES})
     values_ok = {}
     for table in schemas.TABLES:
         ok = F.lit(True)
@@ -111,9 +109,10 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         values_ok[table] = ok
     reason = (F.when(F.col("line_no") == 1, F.when(~header_ok, F.lit("header")))
               .when(F.col("_blank"), F.lit("blank"))
-              .when(~count_ok, F.lit("field_count"))
+              .when(~F.col("_whole"), F.lit("field_count"))
               .when(~_by_table(values_ok), F.lit("bad_value")))
-    return texts.select("file_url", "line_no", "line", "table_name", reason.alias("reason"))
+    return texts.select("file_url", "line_no", "line", "table_name",
+                        _settled(reason).alias("reason"))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import week_end_date
 from shelfline.functions.money import round_money, round_ratio, truncated_ratio
-from shelfline.operators.dimensions import bounded_broadcast
 from shelfline.schemas import WEEKLY_FACT_COLUMNS, WEEKLY_KEY
 
 K = list(WEEKLY_KEY)
@@ -69,7 +68,7 @@ def match_lines(sales: DataFrame, inventory: DataFrame, calendar: DataFrame,
     lines = sales.select(
         *extra_sales_columns, "prod_key", "store_key", "trans_dt",
         "sales_qty", "sales_price", "sales_amt", "sales_cost")
-    days = bounded_broadcast(calendar_days(calendar))
+    days = calendar_days(calendar)
     return (lines.join(days, "trans_dt", "inner")
             .join(inventory_days(inventory), ["prod_key", "store_key", "trans_dt"], "inner"))
 
@@ -124,7 +123,7 @@ def week_end_stock(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
                             & (F.dayofweek("cal_dt") == 7))
                      .select(F.col("cal_dt").alias("end_day_of_wk"), "prod_key", "store_key",
                              "inventory_on_hand_qty", "inventory_on_order_qty"))
-    on_week_end = saturday_rows.join(bounded_broadcast(week_ends(calendar)),
+    on_week_end = saturday_rows.join(week_ends(calendar),
                                      "end_day_of_wk", "left_semi")
     best = F.max(F.struct("inventory_on_hand_qty", "inventory_on_order_qty")).alias("best")
     return on_week_end.groupBy(*K).agg(best).select(

@@ -121,7 +121,7 @@ def verification_query(spark: SparkSession, table_name: str,
                        run_dates: list[dt.date] | None = None) -> DataFrame:
     """Rows and total sales per published run date, each partition on its own.
 
-    Listed run dates without rows report 0 rows and a null total.
+    Listed run dates without rows report 0 rows and a null total; no published date is left out.
     """
     per_date = spark.sql(
         f"SELECT to_date(date, 'yyyyMMdd') AS run_date, count(*) AS fact_rows, "
@@ -129,7 +129,7 @@ def verification_query(spark: SparkSession, table_name: str,
     if run_dates is None:
         return per_date
     listed = spark.createDataFrame([(d,) for d in sorted(set(run_dates))], "run_date date")
-    return (listed.join(per_date, "run_date", "left")
+    return (listed.join(per_date, "run_date", "full")
             .select("run_date",
                     F.coalesce(F.col("fact_rows"), F.lit(0)).cast("bigint").alias("fact_rows"),
                     F.col("total_sales_amt").cast("decimal(38,2)").alias("total_sales_amt")))

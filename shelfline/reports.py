@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.functions.csv_fields import clean_line, is_blank, split_fields
 from shelfline.functions.dates import stamp_to_date
 from shelfline.functions.paths import object_root
 from shelfline.operators import (audits, documented, feeds, reporting, revisions, triggers,
@@ -297,7 +298,7 @@ def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
 def csv_scan_inferred(spark: SparkSession, folder: str, file_url: str | None = None) -> DataFrame:
     """A landed snapshot read with header names and inferred types.
 
-    The data lines are written as text to a new folder on shared storage and
+    The data lines are written to a new folder on shared storage and
     read back by Spark's CSV reader with type inference; the header line gives
     the column names.
     """
@@ -307,9 +308,12 @@ def csv_scan_inferred(spark: SparkSession, folder: str, file_url: str | None = N
     header = own.where(F.col("line_no") == 1).select("line").first()[0]
     names = [n.strip().strip('"') for n in header.lstrip("\ufeff").rstrip("\r").split(",")]
     path = work_dir(spark, "csv-scan") + "/lines"
-    own.where(F.col("line_no") > 1).select("line").write.text(path)
-    scanned = csv_files.read_inferred_csv(spark, path, header=False)
-    return scanned.toDF(*names[:len(scanned.columns)])
+    # The header sets the width: every line is written with as many fields.
+    (own.where((F.col("line_no") > 1) & ~is_blank(F.col("line")))
+     .select(split_fields(clean_line(F.col("line")), len(names)).alias("x"))
+     .select(*[F.col("x")[f"f{i}"].alias(f"f{i}") for i in range(len(names))])
+     .write.options(**csv_files.CSV_OPTIONS).option("header", "false").csv(path))
+    return csv_files.read_inferred_csv(spark, path, header=False).toDF(*names)
 
 
 def table_load(spark: SparkSession, folder: str, root: str | None = None,
@@ -355,7 +359,7 @@ def dimension_publish(spark: SparkSession, folder: str, root: str | None = None,
 
 def parquet_snapshot_write(spark: SparkSession, folder: str, root: str | None = None,
                            run_dates: tuple[dt.date, dt.date] | None = None,
-                           num_files: int | None = 4) -> DataFrame:
+                           num_files: int | None = None) -> DataFrame:
     """Publish the fact as of R1, then R2, then R1 again; read back every run date."""
     last = last_calendar_day(spark, folder)
     r1, r2 = run_dates or (last - dt.timedelta(days=28), last)

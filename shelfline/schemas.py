@@ -125,7 +125,6 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     for field in table_schema(table).fields:
         source = by_lower.get(field.name)
         if source is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.col(source).cast(field.dataType).alias(field.name))
+            raise ValueError(f"the {table} table has no column {field.name}")
+        cols.append(F.col(source).cast(field.dataType).alias(field.name))
     return df.select(*cols)

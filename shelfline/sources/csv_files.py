@@ -24,6 +24,9 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Stands for a quoted empty field while reading, which would else come back as null.
+EMPTY = "\u0001"
+
 
 def write_csv_snapshot(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as a header CSV snapshot at ``path``, replacing what was there.
@@ -45,7 +48,10 @@ def read_typed_csv(spark: SparkSession, path: str, table: str,
     declared = schemas.table_schema(table)
     as_read = StructType([StructField(f.name, StringType() if isinstance(f.dataType, BooleanType)
                                       else f.dataType) for f in declared.fields])
-    df = spark.read.schema(as_read).options(**CSV_OPTIONS).option("mode", mode).csv(path)
+    # Text may hold line breaks; tables without any text stay splittable.
+    text = any(isinstance(f.dataType, StringType) for f in declared.fields)
+    df = (spark.read.schema(as_read).options(**CSV_OPTIONS).option("mode", mode)
+          .option("multiLine", text).option("emptyValue", EMPTY).csv(path))
     cols = []
     for f in declared.fields:
         if isinstance(f.dataType, BooleanType):
@@ -56,6 +62,8 @@ def read_typed_csv(spark: SparkSession, path: str, table: str,
                            F.raise_error(F.concat(F.lit(f"bad boolean in {f.name}: "),
                                                   F.col(f.name))).cast("boolean")))
             cols.append(value.alias(f.name))
+        elif isinstance(f.dataType, StringType):
+            cols.append(F.when(F.col(f.name) == EMPTY, "").otherwise(F.col(f.name)).alias(f.name))
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.functions.dates import week_end_date
-from shelfline.operators.dimensions import bounded_broadcast
 from shelfline.streaming.changelog import latest_rows, read_changelog, write_batch
 
 KEY = ["end_day_of_wk", "prod_key", "store_key"]
@@ -26,7 +25,7 @@ RESULT_SCHEMA = ("end_day_of_wk DATE, prod_key BIGINT, store_key BIGINT, "
 
 def weekly_sales_totals(sales_stream: DataFrame, calendar: DataFrame) -> DataFrame:
     """The streaming aggregation: units, revenue, cost and matched lines per weekly key."""
-    days = bounded_broadcast(calendar.select(F.col("cal_dt").alias("trans_dt")))
+    days = calendar.select(F.col("cal_dt").alias("trans_dt"))
     lines = (sales_stream
              .where(F.col("prod_key").isNotNull() & F.col("store_key").isNotNull())
              .join(days, "trans_dt", "inner"))

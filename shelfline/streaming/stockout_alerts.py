@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.operators.audits import stockout_streaks
+from shelfline.sources.fs import exists
 from shelfline.streaming.changelog import (latest_batch_rows, read_changelog,
                                            write_batch)
 
@@ -58,5 +59,10 @@ def start(inventory_stream: DataFrame, days_path: str, alerts_path: str, checkpo
 
 
 def current_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    """One row per current run of out-of-stock days: store, product and start date."""
+    """One row per current run of out-of-stock days: store, product and start date.
+
+    No rows when nothing has been out of stock yet.
+    """
+    if not exists(spark, alerts_path):
+        return spark.createDataFrame([], ALERTS_SCHEMA)
     return latest_batch_rows(read_changelog(spark, alerts_path, ALERTS_SCHEMA), PAIR)
