@@ -154,3 +154,25 @@ FROM job_triggers
 WHERE requested_ds IS NOT NULL
 GROUP BY feed_root, requested_ds
 """
+
+GATE_REPLAY_SQL = f"""
+WITH {_COMMON},
+tables AS (SELECT unnest(['calendar', 'inventory', 'product', 'sales', 'store']) AS table_name),
+starts AS (
+  SELECT t.trigger_id, t.feed_root, t.fired_at, b.stamp
+  FROM job_triggers t JOIN ({BUSINESS_DATE_STAMP_SQL}) b USING (trigger_id)),
+arrival AS (
+  SELECT s.trigger_id, s.feed_root, s.stamp, s.fired_at, t.table_name,
+         min(o.last_modified) AS landed_at
+  FROM starts s CROSS JOIN tables t
+  LEFT JOIN snap o ON o.feed_root = s.feed_root AND o.stamp = s.stamp
+       AND o.table_name = t.table_name AND o.size_bytes > 0
+  GROUP BY ALL)
+SELECT trigger_id, feed_root, stamp,
+       CASE WHEN bool_and(coalesce(landed_at <= fired_at, false)) THEN 'launch' ELSE 'alert' END
+         AS action,
+       coalesce(list(table_name ORDER BY table_name)
+                FILTER (NOT coalesce(landed_at <= fired_at, false)), []) AS missing,
+       CASE WHEN count(landed_at) = 5 THEN max(landed_at) END AS ready_at
+FROM arrival GROUP BY 1, 2, 3
+"""

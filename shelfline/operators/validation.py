@@ -69,56 +69,18 @@ def _settled(reason: Column) -> Column:
     return F.explode_outer(F.array(reason))
 
 
-def _by_table(values: dict[str, Column]) -> Column:
-    """A column choosing, per row, the expression of the row's table."""
-    choice = None
-    for table, value in values.items():
-        cond = F.col("table_name") == table
-        choice = F.when(cond, value) if choice is None else choice.when(cond, value)
-    return choice
+def check_file_lines(lines: DataFrame, table: str) -> DataFrame:
+    """The lines of a table's files, parsed, with line 1 checked as the header.
 
-
-def validate_lines(lines: DataFrame) -> DataFrame:
-    """Every line of the five tables' files with its reason (null when good).
-
-    One pass: each line is split and unquoted once, then checked against the
-    schema of its file's table. Files of other names are not checked.
+    ``reason`` is null for good lines; good headers are left out.
     """
-    line = clean_line(F.col("line"))
-    counts = {t: len(schemas.column_names(t)) for t in schemas.TABLES}
-    split = (lines.withColumn("table_name", table_of_file("file_url"))
-             .where(F.col("table_name").isin(*schemas.TABLES))
-             .select("file_url", "line_no", "line", "table_name",
-                     *[F.when(F.col("table_name") == t, split_fields(line, n)).alias(f"_{t}")
-                       for t, n in counts.items()], is_blank(line).alias("_blank")))
-    texts = split.select(
-        "file_url", "line_no", "line", "table_name", "_blank",
-        _by_table({t: F.col(f"_{t}.malformed").isNull() for t in counts}).alias("_whole"),
-        _by_table({t: field_texts(f"_{t}", n) for t, n in counts.items()}).alias("_texts"))
+    own = lines.where(table_of_file("file_url") == table)
     header = F.lower(F.regexp_replace(clean_line(F.col("line")), "^\ufeff", ""))
-    header_ok = _by_table({t: header == F.lit(",".join(schemas.column_names(t)))
-                           for t in schemas.TABLES})
-    values_ok = {}
-    for table in schemas.TABLES:
-        ok = F.lit(True)
-        for i, f in enumerate(schemas.table_schema(table).fields):
-            text = F.try_element_at("_texts", F.lit(i + 1))
-            ok = ok & (text.isNull() | typed_value(text, f.dataType).isNotNull())
-            if f.name in schemas.NOT_NULL.get(table, ()):
-                ok = ok & typed_value(text, f.dataType).isNotNull()
-        values_ok[table] = ok
-    reason = (F.when(F.col("line_no") == 1, F.when(~header_ok, F.lit("header")))
-              .when(F.col("_blank"), F.lit("blank"))
-              .when(~F.col("_whole"), F.lit("field_count"))
-              .when(~_by_table(values_ok), F.lit("bad_value")))
-    return texts.select("file_url", "line_no", "line", "table_name",
-                        _settled(reason).alias("reason"))
-
-
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """One row per bad line: file_url, line_no and reason."""
-    return (validate_lines(lines).where(F.col("reason").isNotNull())
-            .select("file_url", "line_no", "reason"))
+    expected = ",".join(schemas.column_names(table))
+    reason = F.when(F.col("line_no") == 1, F.when(header != expected, F.lit("header"))) \
+        .otherwise(F.col("reason"))
+    return (parse_lines(own, table).withColumn("reason", reason)
+            .where((F.col("line_no") > 1) | F.col("reason").isNotNull()))
 
 
 def string_length_violations(df: DataFrame, table: str) -> Column:

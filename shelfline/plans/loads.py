@@ -13,16 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import schemas
-from shelfline.functions.paths import snapshot_path
-from shelfline.operators.validation import (LoadError, parse_lines, string_length_violations,
-                                            validate_lines)
-from shelfline.sources.catalog import create_namespace, replace_table
-
-
-def snapshot_lines(lines: DataFrame, root: str, table: str, stamp: str) -> DataFrame:
-    """The lines of ``{root}/{table}_{stamp}.csv``."""
-    url = snapshot_path(F.lit(root.rstrip("/")), F.lit(table), F.lit(stamp))
-    return lines.where(F.col("file_url") == url)
+from shelfline.operators.validation import (LoadError, check_file_lines, parse_lines,
+                                            string_length_violations)
+from shelfline.sources.catalog import create_namespace, stage_table, swap_table
 
 
 def table_load(spark: SparkSession, lines: DataFrame, root: str, stamp: str,
@@ -31,10 +24,16 @@ def table_load(spark: SparkSession, lines: DataFrame, root: str, stamp: str,
 
     Returns one row per table: ``table_name`` and ``rows_loaded``.
     """
+    urls = {t: f"{root.rstrip('/')}/{t}_{stamp}.csv" for t in schemas.TABLES}
+    landed = {r["file_url"] for r in lines.where(F.col("file_url").isin(*urls.values()))
+              .select("file_url").distinct().collect()}
+    absent = [t for t in schemas.TABLES if urls[t] not in landed]
+    if absent:
+        raise LoadError(f"no file for {', '.join(absent)} on {stamp}; no table was changed")
     parsed = {}
     problems = None
     for table in schemas.TABLES:
-        data = snapshot_lines(lines, root, table, stamp).where(F.col("line_no") > 1)
+        data = lines.where((F.col("file_url") == urls[table]) & (F.col("line_no") > 1))
         rows = parse_lines(data, table).where(
             F.col("reason").isNull() | (F.col("reason") != "blank"))
         parsed[table] = rows
@@ -46,44 +45,53 @@ def table_load(spark: SparkSession, lines: DataFrame, root: str, stamp: str,
         raise LoadError(f"{first['table_name']} line {first['line_no']} does not fit; "
                         "no table was changed")
     create_namespace(spark, database, location)
+    staged = {table: stage_table(spark, rows, database, table) for table, rows in parsed.items()}
     counts = None
-    for table in schemas.TABLES:
-        loaded = replace_table(spark, parsed[table].select(*schemas.column_names(table)),
-                               database, table, checked=True)
-        count = loaded.groupBy().agg(F.count(F.lit(1)).alias("rows_loaded")).select(
-            F.lit(table).alias("table_name"), "rows_loaded")
+    for table, path in staged.items():
+        count = (swap_table(spark, database, table, path).groupBy()
+                 .agg(F.count(F.lit(1)).alias("rows_loaded"))
+                 .select(F.lit(table).alias("table_name"), "rows_loaded"))
         counts = count if counts is None else counts.unionByName(count)
     return counts
 
 
-def validate_feed(lines: DataFrame, out_root: str) -> dict[str, str]:
+def validated_lines(spark: SparkSession, out_root: str, table: str) -> DataFrame:
+    """A table's checked lines as :func:`validate_feed` wrote them.
+
+    Good lines (``fits``) hold the typed columns, bad ones their reason and raw text.
+    """
+    schema = (f"file_url STRING, line_no BIGINT, line STRING, reason STRING, "
+              f"{schemas.DDL[table]}, fits BOOLEAN")
+    return spark.read.schema(schemas.struct_type(schema)).parquet(f"{out_root}/{table}")
+
+
+def validate_feed(spark: SparkSession, lines: DataFrame, out_root: str) -> dict[str, DataFrame]:
     """Split landed lines into typed tables, a quarantine and per-file counts.
 
-    Writes ``{out_root}/{table}`` (good rows, typed), ``{out_root}/quarantine``
-    (file_url, line_no, reason, line) and ``{out_root}/file_counts``; returns
-    the paths written.
+    Each line is parsed once, into ``{out_root}/{table}``, where good and bad
+    lines lie in folders of their own. Returns the typed table per table name,
+    ``quarantine`` (file_url, line_no, reason, line) and ``file_counts``
+    (file_url, good_lines, bad_lines).
     """
-    checked = validate_lines(lines).persist()
-    paths = {}
+    result = {}
+    checked = None
     for table in schemas.TABLES:
-        good = parse_lines(
-            lines.where(F.col("file_url").rlike(rf"/{table}_[0-9]{{8}}\.csv$")
-                        & (F.col("line_no") > 1)), table)
-        path = f"{out_root}/{table}"
-        (good.where(F.col("reason").isNull()).select(*schemas.column_names(table))
-         .write.mode("overwrite").parquet(path))
-        paths[table] = path
-    quarantine = f"{out_root}/quarantine"
-    (checked.where(F.col("reason").isNotNull())
-     .select("file_url", "line_no", "reason", "line")
-     .write.mode("overwrite").parquet(quarantine))
-    counts = f"{out_root}/file_counts"
-    (checked.where((F.col("reason").isNull() & (F.col("line_no") > 1))
-                   | F.col("reason").isNotNull())
-     .groupBy("file_url")
-     .agg(F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("good_lines"),
-          F.count(F.col("reason")).alias("bad_lines"))
-     .write.mode("overwrite").parquet(counts))
-    checked.unpersist()
-    paths.update(quarantine=quarantine, file_counts=counts)
-    return paths
+        columns = schemas.column_names(table)
+        fits = F.col("reason").isNull()
+        (check_file_lines(lines, table)
+         .select("file_url", "line_no", F.when(~fits, F.col("line")).alias("line"), "reason",
+                 *columns, fits.alias("fits"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("fits").parquet(f"{out_root}/{table}"))
+        stored = validated_lines(spark, out_root, table)
+        result[table] = stored.where("fits").select(*columns)
+        part = stored.select("file_url", "line_no", "reason", "line", "fits")
+        checked = part if checked is None else checked.unionByName(part)
+    (checked.where("NOT fits").drop("fits")
+     .write.mode("overwrite").parquet(f"{out_root}/quarantine"))
+    (checked.groupBy("file_url")
+     .agg(F.count_if("fits").alias("good_lines"), F.count_if(~F.col("fits")).alias("bad_lines"))
+     .write.mode("overwrite").parquet(f"{out_root}/file_counts"))
+    for name in ("quarantine", "file_counts"):
+        result[name] = spark.read.parquet(f"{out_root}/{name}")
+    return result

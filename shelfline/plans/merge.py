@@ -8,7 +8,10 @@ overwritten in one job), then only the touched week partitions are replaced.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.operators.revisions import lines_of_keys, touched_keys
 from shelfline.operators.weekly import K, weekly_fact
@@ -24,7 +27,15 @@ def merge_sales_batch(spark: SparkSession, table_path: str, new_lines: DataFrame
     is a new folder on shared storage for the rewritten partitions.
     """
     touched = touched_keys(new_lines, inventory, calendar).persist()
-    recomputed = weekly_fact(lines_of_keys(all_sales, touched), inventory, calendar)
+    first, last = touched.agg(F.min(PARTITION), F.max(PARTITION)).first()
+    if first is None:
+        touched.unpersist()
+        return read_fact_table(spark, table_path)
+    # Only the days of the touched weeks are read again.
+    days = (F.lit(first - dt.timedelta(days=6)), F.lit(last))
+    sales = all_sales.where(F.col("trans_dt").between(*days))
+    stock = inventory.where(F.col("cal_dt").between(*days))
+    recomputed = weekly_fact(lines_of_keys(sales, touched), stock, calendar)
     weeks = touched.select(PARTITION).distinct()
     kept = (read_fact_table(spark, table_path)
             .join(weeks, PARTITION, "left_semi")

@@ -6,7 +6,7 @@ Published layout under a root folder::
     {root}/calendar/date=yyyyMMdd/      CSV copies of the dimensions
     {root}/store/date=yyyyMMdd/
     {root}/product/date=yyyyMMdd/
-    {root}/_alerts/date=yyyyMMdd/       missing snapshots when the feed is incomplete
+    {root}/_alerts/run_date=.../feed_root=.../   missing snapshots of an incomplete feed
 
 Each run date's folders hold all history up to that date, so readers pin one
 run date and never sum across them. Writing a run date replaces only its own
@@ -23,16 +23,17 @@ filter of it.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import schemas
-from shelfline.operators import feeds
 from shelfline.operators.weekly import weekly_fact
-from shelfline.sources.catalog import register_partitioned
+from shelfline.sources.catalog import register_partitions
 from shelfline.sources.csv_files import read_typed_csv, write_csv_snapshot
-from shelfline.sources.fs import is_complete
+from shelfline.sources.fact_store import read_fact_table, write_fact_table
+from shelfline.sources.fs import child_names, is_complete
 
 DIMENSIONS = ("calendar", "store", "product")
 CUT_COLUMNS = {"sales": "trans_dt", "inventory": "cal_dt"}
@@ -74,6 +75,27 @@ def snapshot_export(spark: SparkSession, tables: dict[str, DataFrame], landing_r
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def weekly_fact_as_of(spark: SparkSession, tables: dict[str, DataFrame], run_date: dt.date,
+                      checkpoint_path: str) -> DataFrame:
+    """The fact as it stood on the run date, proven against the tables cut at that date.
+
+    The full fact's weeks up to the run date are written to ``checkpoint_path``
+    and compared with the recomputed rows; any difference is an error.
+    """
+    full = weekly_fact(tables["sales"], tables["inventory"], tables["calendar"])
+    as_of(full, "end_day_of_wk", run_date).write.parquet(checkpoint_path)
+    kept = spark.read.parquet(checkpoint_path)
+    cut = cut_tables(tables, run_date)
+    again = weekly_fact(cut["sales"], cut["inventory"], cut["calendar"])
+    both = kept.withColumn("side", F.lit(1)).unionByName(again.withColumn("side", F.lit(-1)))
+    odd = both.groupBy(*schemas.WEEKLY_FACT_COLUMNS).agg(F.sum("side").alias("side")).where(
+        "side <> 0").first()
+    if odd is not None:
+        raise RuntimeError(f"the fact as of {run_date} differs from its recomputation at "
+                           f"{[odd[k] for k in schemas.WEEKLY_KEY]}")
+    return kept.select(F.lit(run_date).alias("run_date"), *schemas.WEEKLY_FACT_COLUMNS)
+
+
 def write_fact_partition(fact: DataFrame, root: str, run_date: dt.date,
                          num_files: int | None = None) -> str:
     """Write the fact as gzip Parquet to ``date=yyyyMMdd``, replacing that run date only."""
@@ -111,27 +133,37 @@ def dimension_publish(spark: SparkSession, tables: dict[str, DataFrame], root: s
     return result
 
 
-def register_published(spark: SparkSession, root: str, table_name: str) -> None:
-    """Register (or refresh) the published facts as one table partitioned by ``date``."""
-    register_partitioned(spark, table_name, f"{root.rstrip('/')}/{FACT_TABLE}",
-                         schemas.WEEKLY_FACT_DDL + ", date STRING", "date")
+def published_table(root: str) -> str:
+    """The catalog name of a published root's fact table: always the same for one root."""
+    return "published_weekly_fact_" + hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:10]
+
+
+def register_published(spark: SparkSession, root: str, table_name: str | None = None) -> str:
+    """Register the published facts as one table partitioned by ``run_date``, a date.
+
+    Repeating it adds the run dates published since; none is ever taken away.
+    Returns the table's name.
+    """
+    name = table_name or published_table(root)
+    folder = f"{root.rstrip('/')}/{FACT_TABLE}"
+    dates = {child.removeprefix("date="): f"{folder}/{child}"
+             for child in child_names(spark, folder) if child.startswith("date=")}
+    partitions = {dt.datetime.strptime(day, "%Y%m%d").date(): path for day, path in dates.items()}
+    register_partitions(spark, name, folder, schemas.WEEKLY_FACT_DDL, "run_date", partitions)
+    return name
 
 
-def verification_query(spark: SparkSession, table_name: str,
-                       run_dates: list[dt.date] | None = None) -> DataFrame:
-    """Rows and total sales per published run date, each partition on its own.
+def verification_query(spark: SparkSession, table_name: str) -> DataFrame:
+    """Rows and total sales of every published run date, each partition on its own.
 
-    Listed run dates without rows report 0 rows and a null total; no published date is left out.
+    A run date published without rows reports 0 rows and a null total.
     """
-    per_date = spark.sql(
-        f"SELECT to_date(date, 'yyyyMMdd') AS run_date, count(*) AS fact_rows, "
-        f"sum(total_sales_amt) AS total_sales_amt FROM {table_name} GROUP BY date")
-    if run_dates is None:
-        return per_date
-    listed = spark.createDataFrame([(d,) for d in sorted(set(run_dates))], "run_date date")
-    return (listed.join(per_date, "run_date", "full")
-            .select("run_date",
-                    F.coalesce(F.col("fact_rows"), F.lit(0)).cast("bigint").alias("fact_rows"),
+    published = spark.sql(f"SHOW PARTITIONS {table_name}").select(
+        F.to_date(F.substring_index("partition", "=", -1)).alias("run_date"))
+    per_date = spark.table(table_name).groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.sum("total_sales_amt").alias("total_sales_amt"))
+    return (published.join(per_date, "run_date", "left")
+            .select("run_date", F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
                     F.col("total_sales_amt").cast("decimal(38,2)").alias("total_sales_amt")))
 
 
@@ -141,61 +173,17 @@ def publish_range(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     """Publish the fact for every run date; finished run dates are kept, not redone.
 
     The full fact is computed once and written to ``checkpoint_path`` (a new
-    folder on shared storage), cutting the lineage; each run date is a filter
-    of it. Returns the run dates written in this call.
+    folder on shared storage) by week, cutting the lineage; each run date reads
+    only its own weeks. Returns the run dates written in this call.
     """
     todo = [d for d in sorted(set(run_dates))
             if not is_complete(spark, partition_path(root, FACT_TABLE, d))]
     if not todo:
         return []
-    full = weekly_fact(tables["sales"], tables["inventory"], tables["calendar"])
-    full.write.mode("overwrite").parquet(checkpoint_path)
-    stored = spark.read.parquet(checkpoint_path)
+    write_fact_table(weekly_fact(tables["sales"], tables["inventory"], tables["calendar"]),
+                     checkpoint_path)
+    stored = read_fact_table(spark, checkpoint_path)
     for run_date in todo:
         write_fact_partition(stored.where(F.col("end_day_of_wk") <= F.lit(run_date).cast("date")),
                              root, run_date, num_files)
     return todo
-
-
-def record_alert(spark: SparkSession, missing: DataFrame, root: str, run_date: dt.date) -> None:
-    """Write the missing snapshots of an incomplete feed under ``_alerts``."""
-    (missing.select("feed_root", "run_date", "table_name")
-     .write.mode("overwrite").parquet(partition_path(root, "_alerts", run_date)))
-
-
-def daily_refresh(spark: SparkSession, listing: DataFrame, feed_root: str, run_date: dt.date,
-                  tables: dict[str, DataFrame], publish_root: str,
-                  table_name: str = "published_weekly_fact") -> DataFrame:
-    """Check the feed, compute the fact as of the run date and publish it.
-
-    When any of the five snapshots stamped with the run date is missing or
-    empty, an alert naming them is recorded, nothing is published and the
-    result is empty. Otherwise the fact (facts cut at the run date, whole
-    calendar) is written to its run-date folder, the dimensions are published
-    beside it, the catalog table is refreshed, and the published rows are
-    returned.
-    """
-    root_listing = listing.where(F.col("object_url").startswith(feed_root.rstrip("/") + "/"))
-    present = {row["table_name"] for row in
-               feeds.present_snapshots(root_listing)
-               .where((F.col("stamp") == stamp(run_date))
-                      & F.col("table_name").isin(*feeds.REQUIRED_TABLES))
-               .select("table_name").distinct().collect()}
-    missing = [t for t in feeds.REQUIRED_TABLES if t not in present]
-    if missing:
-        alert = spark.createDataFrame([(feed_root, run_date, t) for t in missing],
-                                      "feed_root string, run_date date, table_name string")
-        record_alert(spark, alert, publish_root, run_date)
-        return spark.createDataFrame([], schemas.struct_type(schemas.WEEKLY_FACT_DDL))
-    cut = cut_tables(tables, run_date)
-    fact = weekly_fact(cut["sales"], cut["inventory"], cut["calendar"])
-    path = write_fact_partition(fact, publish_root, run_date)
-    dimension_publish(spark, tables, publish_root, run_date).collect()
-    register_published(spark, publish_root, table_name)
-    schema = schemas.struct_type(schemas.WEEKLY_FACT_DDL)
-    return spark.read.schema(schema).parquet(path)
-
-
-def read_snapshots(spark: SparkSession, manifest: dict[str, str]) -> dict[str, DataFrame]:
-    """Read the snapshots a manifest names (table -> path) with the declared schemas."""
-    return {table: read_typed_csv(spark, path, table) for table, path in manifest.items()}

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from shelfline.functions.csv_fields import clean_line, is_blank, split_fields
 from shelfline.functions.dates import stamp_to_date
 from shelfline.functions.paths import object_root
-from shelfline.operators import (audits, documented, feeds, reporting, revisions, triggers,
-                                 validation, weekly)
+from shelfline.operators import (audits, documented, feeds, planning, reporting, revisions,
+                                 triggers, validation, weekly)
 from shelfline.operators.validation import table_of_file
-from shelfline.plans import loads, merge, publish
+from shelfline.plans import daily, loads, merge, publish
 from shelfline.session import work_dir
 from shelfline.sources import catalog, csv_files
 from shelfline.sources.fact_store import write_fact_table
@@ -142,6 +142,22 @@ def stockout_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return audits.stockout_streaks(read_retail(spark, folder, "inventory"))
 
 
+def store_week_sell_through(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold as a share of the units available, per week and store."""
+    return planning.store_week_sell_through(*_facts(spark, folder))
+
+
+def lost_sales_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and revenue lost to stock-outs, per week, product and store."""
+    return planning.lost_sales_estimate(read_retail(spark, folder, "sales"),
+                                        read_retail(spark, folder, "inventory"))
+
+
+def basket_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought together in one basket, with their lift."""
+    return planning.basket_product_pairs(read_retail(spark, folder, "sales"))
+
+
 def newest_tenth_threshold(sales: DataFrame) -> int:
     """A trans_id threshold leaving the newest tenth of the basket-id range above it.
 
@@ -235,10 +251,15 @@ def manifest_json(spark: SparkSession, folder: str, run_date: dt.date | None = N
     return feeds.manifest_json(feeds.feed_manifest(listing, run_date or default_run_date(listing)))
 
 
-def feed_gate(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
-    """Per root: ready, the missing tables and the launch manifest for the run date."""
+def feed_gate(spark: SparkSession, folder: str, run_date: dt.date | None = None,
+              root: str | None = None) -> DataFrame:
+    """Per root: ready, the missing tables and the launch manifest for the run date.
+
+    Alerts of incomplete roots and the manifests of ready ones are written under ``root``.
+    """
     listing = _listing(spark, folder)
-    return feeds.feed_gate(listing, run_date or default_run_date(listing))
+    return daily.gate(listing, run_date or default_run_date(listing),
+                      root or work_dir(spark, "gate"))
 
 
 def snapshot_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,6 +282,12 @@ def trigger_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return triggers.trigger_dedup(read_table(spark, folder, "job_triggers"))
 
 
+def gate_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job start, whether the feed check would have launched the job or raised the alert."""
+    return triggers.gate_replay(read_table(spark, folder, "job_triggers"),
+                                _listing(spark, folder))
+
+
 def last_calendar_day(spark: SparkSession, folder: str) -> dt.date:
     """The calendar's last day: the default run date of the publishing jobs."""
     return read_retail(spark, folder, "calendar").agg(F.max("cal_dt")).first()[0]
@@ -272,6 +299,14 @@ def as_of_filter(spark: SparkSession, folder: str, run_date: dt.date | None = No
     return publish.as_of(read_retail(spark, folder, "sales"), "trans_dt", r)
 
 
+def weekly_fact_as_of(spark: SparkSession, folder: str,
+                      run_date: dt.date | None = None) -> DataFrame:
+    """The weekly fact as it stood on a run date, checked against recomputing it."""
+    r = run_date or last_calendar_day(spark, folder)
+    return publish.weekly_fact_as_of(spark, read_all_retail(spark, folder), r,
+                                     work_dir(spark, "fact-as-of"))
+
+
 def _first_feed_file(lines: DataFrame, table: str) -> tuple[str, str, str]:
     """Root, stamp and URL of a table's file on the first date of the first landing root."""
     files = (lines.select("file_url").where(F.col("line_no") == 1)
@@ -290,9 +325,14 @@ def csv_load_typed(spark: SparkSession, folder: str, file_url: str | None = None
     return validation.typed_rows(lines, url, "sales")
 
 
-def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bad landed CSV line with its reason."""
-    return validation.bad_lines(read_table(spark, folder, "feed_lines"))
+def feed_validation(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every bad landed CSV line with its reason.
+
+    Good rows, the quarantine and counts per file are written under ``root``.
+    """
+    checked = loads.validate_feed(spark, read_table(spark, folder, "feed_lines"),
+                                  root or work_dir(spark, "validated-feed"))
+    return checked["quarantine"].select("file_url", "line_no", "reason")
 
 
 def csv_scan_inferred(spark: SparkSession, folder: str, file_url: str | None = None) -> DataFrame:
@@ -322,13 +362,12 @@ def table_load(spark: SparkSession, folder: str, root: str | None = None,
     lines = read_table(spark, folder, "feed_lines")
     if root is None or stamp is None:
         root, stamp, _ = _first_feed_file(lines, "calendar")
-    location = work_dir(spark, "catalog") + f"/{database}.db"
-    return loads.table_load(spark, lines, root, stamp, database, location)
+    return loads.table_load(spark, lines, root, stamp, database)
 
 
 def table_replace(spark: SparkSession, folder: str, database: str = "retail_typed") -> DataFrame:
     """Replace the typed store table with all store rows, enforcing declared lengths."""
-    catalog.create_namespace(spark, database, work_dir(spark, "catalog") + f"/{database}.db")
+    catalog.create_namespace(spark, database)
     return catalog.replace_table(spark, read_retail(spark, folder, "store"), database, "store")
 
 
@@ -375,12 +414,9 @@ def parquet_snapshot_write(spark: SparkSession, folder: str, root: str | None =
 def _backfill(spark: SparkSession, folder: str, run_dates: list[dt.date],
               root: str | None) -> DataFrame:
     out = root or work_dir(spark, "published")
-    tables = read_all_retail(spark, folder)
-    publish.publish_range(spark, tables, out, run_dates,
+    publish.publish_range(spark, read_all_retail(spark, folder), out, run_dates,
                           checkpoint_path=work_dir(spark, "full-fact"))
-    name = "published_weekly_fact_" + work_dir(spark, "t").rsplit("-", 1)[-1]
-    publish.register_published(spark, out, name)
-    return publish.verification_query(spark, name, run_dates)
+    return publish.verification_query(spark, publish.register_published(spark, out))
 
 
 def weekly_fact_backfill(spark: SparkSession, folder: str, first: dt.date | None = None,
@@ -389,13 +425,17 @@ def weekly_fact_backfill(spark: SparkSession, folder: str, first: dt.date | None
     end = last or last_calendar_day(spark, folder)
     start = first or end - dt.timedelta(days=7)
     days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    return _backfill(spark, folder, days, root)
+    return _backfill(spark, folder, days, root).where(
+        F.col("run_date").between(F.lit(start), F.lit(end)))
 
 
 def published_catalog(spark: SparkSession, folder: str,
                       run_dates: list[dt.date] | None = None,
                       root: str | None = None) -> DataFrame:
-    """Register the published facts as one table by run date and run the verification query."""
+    """Publish run dates into a root's one table and verify every date it holds.
+
+    Without ``root``, a new root is published.
+    """
     last = last_calendar_day(spark, folder)
     dates = run_dates or [last - dt.timedelta(days=14), last - dt.timedelta(days=7), last]
     return _backfill(spark, folder, dates, root)
@@ -408,14 +448,3 @@ def latest_ready_date(listing: DataFrame, root: str) -> dt.date | None:
         return None
     ready = feeds.feed_ready(listing.where(F.col("object_url").startswith(root + "/")), days)
     return ready.where("ready").agg(F.max("run_date")).first()[0]
-
-
-def daily_refresh(spark: SparkSession, folder: str, feed_root: str | None = None,
-                  run_date: dt.date | None = None, root: str | None = None) -> DataFrame:
-    """Daily entry point: gate on the landed feed, compute the fact as of the run date, publish."""
-    listing = _listing(spark, folder)
-    feed = feed_root or feeds.landing_roots(listing).agg(F.min("feed_root")).first()[0]
-    r = run_date or latest_ready_date(listing, feed) or default_run_date(listing)
-    name = "published_weekly_fact_" + work_dir(spark, "t").rsplit("-", 1)[-1]
-    return publish.daily_refresh(spark, listing, feed, r, read_all_retail(spark, folder),
-                                 root or work_dir(spark, "published"), name)

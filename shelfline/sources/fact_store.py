@@ -8,6 +8,7 @@ from the written data are left as they are.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline import schemas
 
@@ -15,8 +16,8 @@ PARTITION = "end_day_of_wk"
 
 
 def write_fact_table(fact: DataFrame, path: str) -> None:
-    """Replace the whole table at ``path`` with ``fact``."""
-    (fact.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Replace the whole table at ``path`` with ``fact``, in a few files a week."""
+    (fact.hint("rebalance", F.col(PARTITION)).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .option("compression", "gzip").partitionBy(PARTITION).parquet(path))
 
 

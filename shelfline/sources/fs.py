@@ -17,6 +17,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as Spark reports the files below it."""
+    fs, p = _path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names directly inside a folder, sorted; none when the folder does not exist."""
+    fs, p = _path(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write to ``folder`` finished (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")

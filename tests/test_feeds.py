@@ -20,6 +20,7 @@ CASES = [
     (reports.business_date_stamp, feeds_sql.BUSINESS_DATE_STAMP_SQL),
     (reports.scheduler_date_stamp, feeds_sql.SCHEDULER_DATE_STAMP_SQL),
     (reports.trigger_dedup, feeds_sql.TRIGGER_DEDUP_SQL),
+    (reports.gate_replay, feeds_sql.GATE_REPLAY_SQL),
 ]
 
 

@@ -128,6 +128,36 @@ def test_table_load_replaces_all_or_nothing(spark, scratch):
     with pytest.raises(validation.LoadError):
         loads.table_load(spark, lines.unionByName(bad), root, stamp, "load_test")
     assert spark.table("load_test.sales").count() == counts["sales"]
+    without = lines.where(lines.file_url != f"{root}/sales_{stamp}.csv")
+    with pytest.raises(validation.LoadError, match="no file for sales"):
+        loads.table_load(spark, without, root, stamp, "load_test")
+    assert spark.table("load_test.sales").count() == counts["sales"]
+
+
+def test_failed_write_leaves_the_old_table(spark, scratch):
+    catalog.create_namespace(spark, "half_test", f"{scratch}/half_test.db")
+    store = reports.read_retail(spark, data_dir("sf0.001"), "store")
+    catalog.replace_table(spark, store, "half_test", "store")
+    # Made-up failure while the rows are being written, after the check.
+    broken = store.withColumn("market_key", F.raise_error(F.lit("stopped")).cast("bigint"))
+    with pytest.raises(Exception, match="stopped"):
+        catalog.stage_table(spark, broken, "half_test", "store")
+    assert spark.table("half_test.store").count() == store.count()
+
+
+def test_validated_feed_tables_quarantine_and_counts(spark, scratch):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/feed_lines.parquet")
+    checked = loads.validate_feed(spark, lines, scratch)
+    raw = {(r.file_url, r.line_no, r.line) for r in lines.collect()}
+    bad = checked["quarantine"].collect()
+    assert bad and all((r.file_url, r.line_no, r.line) in raw for r in bad)
+    counts = checked["file_counts"].collect()
+    assert sum(r.bad_lines for r in counts) == len(bad)
+    good = {t: checked[t].count() for t in schemas.TABLES}
+    assert sum(good.values()) == sum(r.good_lines for r in counts)
+    headers = lines.where("line_no = 1").count() - sum(r.reason == "header" for r in bad)
+    assert sum(good.values()) + len(bad) + headers == lines.count()
+    assert checked["sales"].schema == schemas.table_schema("sales")
 
 
 def test_table_replace_round_trip_and_length_check(spark, scratch):

@@ -80,30 +80,24 @@ def test_backfill_resumes_and_equals_direct_computation(spark, scratch):
         assert by_date[r]["total_sales_amt"] == total
 
 
-def test_daily_refresh_publishes_when_ready_and_alerts_otherwise(spark, scratch):
+def test_published_table_keeps_every_date(spark, scratch):
     folder = data_dir("sf0.001")
-    listing = reports._listing(spark, folder)
-    root = listing.select(reports.object_root("object_url").alias("r")).agg(F.min("r")).first()[0]
-    ready_day = reports.latest_ready_date(listing, root)
-    tables = read_all_retail(spark, folder)
-    out = reports.daily_refresh(spark, folder, feed_root=root, run_date=ready_day, root=scratch)
-    assert _rows(out) == _rows(_fact_as_of(tables, ready_day))
-    never = dt.date(1999, 1, 1)
-    empty = reports.daily_refresh(spark, folder, feed_root=root, run_date=never, root=scratch)
-    assert empty.count() == 0
-    alert = spark.read.parquet(publish.partition_path(scratch, "_alerts", never))
-    assert sorted(r["table_name"] for r in alert.collect()) == list(schemas.TABLES)
-
-
-def test_published_catalog_one_row_per_date(spark, scratch):
-    folder = data_dir("sf0.001")
-    dates = [dt.date(2023, 3, 4), dt.date(2023, 8, 5)]
-    got = {x["run_date"]: x for x in
-           reports.published_catalog(spark, folder, run_dates=dates, root=scratch).collect()}
+    dates = [dt.date(2023, 3, 4), dt.date(2023, 8, 5), dt.date(1999, 1, 2)]
+    for r in dates:  # one call a date: none may hide the others
+        published = reports.published_catalog(spark, folder, run_dates=[r], root=scratch)
+    got = {x["run_date"]: x for x in published.collect()}
     tables = read_all_retail(spark, folder)
     assert set(got) == set(dates)
     for r in dates:
         assert got[r]["fact_rows"] == _fact_as_of(tables, r).count()
-    more = reports.published_catalog(spark, folder, run_dates=dates + [dt.date(2023, 9, 2)],
-                                     root=scratch)
-    assert more.count() == 3
+    assert got[dates[2]]["total_sales_amt"] is None
+    table = spark.table(publish.published_table(scratch))
+    assert dict(table.dtypes)["run_date"] == "date"
+
+
+def test_fact_as_of_equals_recomputation(spark):
+    folder = data_dir("sf0.001")
+    saturday = dt.date(2023, 6, 3)
+    got = reports.weekly_fact_as_of(spark, folder, saturday)
+    assert _rows(got.drop("run_date")) == _rows(_fact_as_of(read_all_retail(spark, folder), saturday))
+    assert got.agg(F.max("end_day_of_wk")).first()[0] == saturday

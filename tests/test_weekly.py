@@ -4,9 +4,14 @@ import math
 
 import pytest
 from helpers import assert_same_rows, data_dir, duck_rows
+from pyspark.sql import functions as F
 
 from shelfline import reports
-from shelfline.operators import audits_sql, reporting_sql, weekly_sql
+from shelfline.operators import audits_sql, planning_sql, reporting_sql, weekly_sql
+from shelfline.operators.revisions import earlier_batch
+from shelfline.operators.weekly import weekly_fact
+from shelfline.plans.merge import merge_sales_batch
+from shelfline.sources.fact_store import write_fact_table
 
 CASES = [
     (reports.weekly_fact, weekly_sql.WEEKLY_FACT_SQL),
@@ -28,6 +33,9 @@ CASES = [
     (reports.inventory_gap_days, audits_sql.INVENTORY_GAP_DAYS_SQL),
     (reports.flag_stock_mismatch, audits_sql.FLAG_STOCK_MISMATCH_SQL),
     (reports.stockout_streaks, audits_sql.STOCKOUT_STREAKS_SQL),
+    (reports.store_week_sell_through, planning_sql.STORE_WEEK_SELL_THROUGH_SQL),
+    (reports.lost_sales_estimate, planning_sql.LOST_SALES_ESTIMATE_SQL),
+    (reports.basket_product_pairs, planning_sql.BASKET_PRODUCT_PAIRS_SQL),
 ]
 
 
@@ -46,10 +54,16 @@ def test_merge_equals_fact_over_all_lines(spark, scale):
 
 def test_merge_twice_changes_nothing(spark, scratch):
     folder = data_dir("sf0.001")
+    sales, inventory, calendar = reports._facts(spark, folder)
+    threshold = reports.newest_tenth_threshold(sales)
+    later = sales.where(~earlier_batch(F.col("trans_id"), threshold))
+    earlier = sales.where(earlier_batch(F.col("trans_id"), threshold))
     table = f"{scratch}/fact"
-    first = sorted(map(tuple, reports.weekly_fact_merge(spark, folder, table_path=table).collect()))
-    again = sorted(map(tuple, reports.weekly_fact_merge(spark, folder, table_path=table).collect()))
-    assert first == again
+    write_fact_table(weekly_fact(earlier, inventory, calendar), table)
+    for attempt in ("first", "again"):
+        merged = merge_sales_batch(spark, table, later, sales, inventory, calendar,
+                                   f"{scratch}/{attempt}")
+        assert_same_rows(merged, weekly_sql.WEEKLY_FACT_SQL, folder)
 
 
 def test_distinct_products_within_five_percent(spark):
