@@ -2,8 +2,8 @@
 
 Every day the export writes five snapshots ``{table}_{yyyyMMdd}.csv`` per
 landing root. These operators work on a listing of landed objects
-(``object_url``, ``size_bytes``, ``last_modified``): a table for many roots,
-or the listing of one folder from ``sources.landing``. A snapshot is present
+(``object_url``, ``size_bytes``, ``last_modified``) for many roots; one folder
+is listed by ``sources.landing``. A snapshot is present
 when it has at least one non-empty object, whether it is a single file or a
 folder of part files; zero-byte objects and stray names never count.
 

@@ -20,7 +20,7 @@ from shelfline.functions.paths import object_root
 from shelfline.operators import (audits, documented, feeds, planning, reporting, revisions,
                                  triggers, validation, weekly)
 from shelfline.operators.validation import table_of_file
-from shelfline.plans import daily, loads, merge, publish
+from shelfline.plans import daily, deltas, loads, merge, publish
 from shelfline.session import work_dir
 from shelfline.sources import catalog, csv_files
 from shelfline.sources.fact_store import write_fact_table
@@ -335,6 +335,15 @@ def feed_validation(spark: SparkSession, folder: str, root: str | None = None) -
     return checked["quarantine"].select("file_url", "line_no", "reason")
 
 
+def snapshot_delta(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rows that each landed snapshot adds and removes against the one before it.
+
+    The changed rows themselves are written under ``root``.
+    """
+    return deltas.snapshot_delta(spark, read_table(spark, folder, "feed_lines"),
+                                 root or work_dir(spark, "snapshot-delta"))
+
+
 def csv_scan_inferred(spark: SparkSession, folder: str, file_url: str | None = None) -> DataFrame:
     """A landed snapshot read with header names and inferred types.
 

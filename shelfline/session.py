@@ -60,9 +60,3 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    """Set the checkpoint folder only when the session has none."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)

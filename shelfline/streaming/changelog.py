@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 BATCH = "batch_id"
 
 
-def write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
-    """Write one batch's rows to its own partition, replacing an earlier attempt."""
+def write_batch(rows: DataFrame, batch_id: int, path: str, *within: str) -> None:
+    """Write one batch's rows to its own partition, replacing an earlier attempt.
+
+    ``within`` names columns that partition each batch further.
+    """
     (rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
+     .partitionBy(BATCH, *within).parquet(path))
 
 
 def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
