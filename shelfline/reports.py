@@ -20,7 +20,7 @@ from shelfline.functions.paths import object_root
 from shelfline.operators import (audits, documented, feeds, planning, reporting, revisions,
                                  triggers, validation, weekly)
 from shelfline.operators.validation import table_of_file
-from shelfline.plans import daily, deltas, loads, merge, publish
+from shelfline.plans import daily, deltas, forecasts, loads, merge, publish
 from shelfline.session import work_dir
 from shelfline.sources import catalog, csv_files
 from shelfline.sources.fact_store import write_fact_table
@@ -158,6 +158,16 @@ def basket_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return planning.basket_product_pairs(read_retail(spark, folder, "sales"))
 
 
+def weekly_demand_forecast(spark: SparkSession, folder: str,
+                           root: str | None = None) -> DataFrame:
+    """Weekly units forecast for the latest four complete weeks, beside what was sold.
+
+    Forecasts for the four weeks after them are written under ``root``.
+    """
+    return forecasts.weekly_demand_forecast(spark, *_facts(spark, folder),
+                                            root or work_dir(spark, "demand-forecast"))
+
+
 def newest_tenth_threshold(sales: DataFrame) -> int:
     """A trans_id threshold leaving the newest tenth of the basket-id range above it.
 
