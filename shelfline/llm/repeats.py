@@ -13,6 +13,7 @@ windows mostly share their smallest gram and travel as one *run*.
 
 1. Runs whose whole content appears earlier are repeats as they stand. This
    needs only hashes, and settles the inside of every long copy.
+   A run that repeats itself is settled where it is found.
 2. Runs that share their group with different content, as at both ends of a
    copied passage, are compared byte by byte: the suffix array of the group's
    runs, sorted by prefix doubling up to ``min_bytes``, gives the previous
@@ -20,7 +21,8 @@ windows mostly share their smallest gram and travel as one *run*.
 3. The removed windows of each text are joined to it and cut out.
 
 Groups that a very common passage makes larger than ``MAX_GROUP`` different
-runs are dealt out again, window by window, by the window's own content.
+runs are dealt out again, window by window, by the window's own content. However
+often such a window occurs, a task holds only its first place.
 """
 
 from __future__ import annotations
@@ -29,9 +31,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.documents import one_per_id
 from shelfline.llm.storage import saved
 from shelfline.llm.tokens import blocks, mix
 
@@ -75,12 +79,13 @@ def _runs(min_bytes: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            found = []
+            found, within = [], []
             for block in blocks(batch["text"]):
                 gram = min(GRAM_BYTES, min_bytes)
                 if len(block.data) < min_bytes:
                     continue
-                least = sliding_min(block.gram_hashes(gram), min_bytes - gram + 1)
+                grams = block.gram_hashes(gram)
+                least = sliding_min(grams, min_bytes - gram + 1)
                 counts = np.maximum(np.diff(block.bounds) - min_bytes + 1, 0)
                 total = int(counts.sum())
                 if not total:
@@ -92,6 +97,10 @@ def _runs(min_bytes: int):
                 least = least[block.bounds[text] + offset]
                 cut = np.ones(total, bool)
                 cut[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
+                # A run that goes on after its smallest gram has that gram again: it may
+                # repeat itself, as a line of dashes does.
+                again = np.zeros(total, bool)
+                again[:-1] = (grams[block.bounds[text] + offset] == least)[:-1] & ~cut[1:]
                 begin = np.flatnonzero(cut)
                 length = np.diff(np.append(begin, total))
                 # Long periodic stretches share one gram; keep runs short all the same.
@@ -99,16 +108,42 @@ def _runs(min_bytes: int):
                 piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 begin = np.repeat(begin, pieces) + piece * MAX_RUN
                 length = np.minimum(np.repeat(length, pieces) - piece * MAX_RUN, MAX_RUN)
+                periodic = np.flatnonzero(np.logical_or.reduceat(again, begin))
                 text, start = text[begin], offset[begin]
                 at = block.bounds[text] + start
+                for run in periodic:
+                    windows = np.arange(length[run])
+                    earlier = previous_factors(
+                        block.data[at[run]:at[run] + length[run] + min_bytes - 1], windows,
+                        min_bytes)
+                    first, n = _ranges(earlier, np.zeros_like(windows))
+                    within.append(np.stack([np.zeros_like(n), np.zeros_like(n), np.full_like(
+                        n, ids[block.first_row + text[run]]), start[run] + first, -n]))
                 content = block.span_hashes(at, at + length + min_bytes - 1)
                 found.append(np.stack([least[begin].view(np.int64), content.view(np.int64),
                                        ids[block.first_row + text], start, length]))
             if found:
                 yield _rows(_RUN, *_settle_here(np.concatenate(found, axis=1)))
+            if within:
+                rows = np.concatenate(within, axis=1)
+                yield _rows(_RUN, _by_text(rows[2]), *rows[1:])
     return find
 
 
+def _by_text(doc_id: np.ndarray) -> np.ndarray:
+    """Keys that deal rows out by their text."""
+    return mix(doc_id.astype(np.int64).view(np.uint64)).view(np.int64)
+
+
+def _ranges(marked: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and length of each stretch of marked windows that lies in one span."""
+    cut = np.ones(len(marked), bool)
+    cut[1:] = (marked[1:] != marked[:-1]) | (span[1:] != span[:-1])
+    begin = np.flatnonzero(cut)
+    length = np.diff(np.append(begin, len(marked)))
+    return begin[marked[begin]], length[marked[begin]]
+
+
 def _settle_here(runs: np.ndarray) -> np.ndarray:
     """Mark runs that repeat another one of the same batch by a negative length.
 
@@ -121,7 +156,7 @@ def _settle_here(runs: np.ndarray) -> np.ndarray:
     again = np.zeros(len(key), bool)
     again[order[1:]] = ((key[order[1:]] == key[order[:-1]])
                         & (content[order[1:]] == content[order[:-1]]))
-    return np.stack([np.where(again, mix(doc_id.view(np.uint64)).view(np.int64), key), content, doc_id, start,
+    return np.stack([np.where(again, _by_text(doc_id), key), content, doc_id, start,
                      np.where(again, -n, n)])
 
 
@@ -180,29 +215,41 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spans(min_bytes: int):
-    """Cut the bytes of each run that needs comparing out of its text."""
+    """Cut the bytes of each run that needs comparing out of its text.
+
+    Of equal single windows in one chunk only the earliest is sent to be
+    compared. The others are settled and go on without bytes, dealt out by text.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: tuple[list, list, list, list] = ([], [], [], [])
+            rows: list[tuple[int, int, int, bytes]] = []
+            earliest: dict[bytes, tuple[int, int]] = {}
             size = 0
+
+            def chunk() -> pa.RecordBatch:
+                whole = rows + [(hash_of(w), *at, w) for w, at in earliest.items()]
+                return _rows(_SPAN, *(zip(*whole, strict=True) if whole else [[]] * 4))
+
             for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"],
                                           batch["runs"], strict=True):
                 data = text.as_py().encode()
                 for run in runs.as_py():
                     start, n, key = run["start"], run["n"], run["key"]
                     if run["kind"] == COMPARE:
-                        found = [(key, start, data[start:start + n + min_bytes - 1])]
-                    else:
-                        windows = [data[i:i + min_bytes] for i in range(start, start + n)]
-                        found = [(hash_of(w), start + i, w) for i, w in enumerate(windows)]
-                    for k, s, b in found:
-                        for column, value in zip(out, (k, doc_id, s, b), strict=True):
-                            column.append(value)
-                        size += len(b)
+                        rows.append((key, doc_id, start, data[start:start + n + min_bytes - 1]))
+                        size += n + min_bytes
+                        continue
+                    for i in range(start, start + n):
+                        window, at = data[i:i + min_bytes], (doc_id, i)
+                        known = earliest.setdefault(window, at)
+                        if known != at:
+                            earliest[window], later = min(known, at), max(known, at)
+                            rows.append((later[0], *later, b""))
+                    size += n * min_bytes
                 if size > CHUNK_BYTES:
-                    yield _rows(_SPAN, *out)
-                    out, size = ([], [], [], []), 0
-            yield _rows(_SPAN, *out)
+                    yield chunk()
+                    rows, earliest, size = [], {}, 0
+            yield chunk()
     return cut
 
 
@@ -255,18 +302,22 @@ def _factor_ranges(min_bytes: int):
         offset = np.arange(len(span)) - (np.cumsum(windows) - windows)[span]
         earlier = previous_factors(np.frombuffer(b"".join(spans), np.uint8),
                                    (np.cumsum(sizes) - sizes)[span] + offset, min_bytes)
-        cut = np.ones(len(span), bool)
-        cut[1:] = (earlier[1:] != earlier[:-1]) | (span[1:] != span[:-1])
-        begin = np.flatnonzero(cut)
-        length = np.diff(np.append(begin, len(span)))
-        begin, length = begin[earlier[begin]], length[earlier[begin]]
+        begin, length = _ranges(earlier, span)
         zeros = np.zeros(len(begin), np.int64)
         return _rows(_FOUND, doc_id[span[begin]], start[span[begin]] + offset[begin], length,
                      zeros, zeros)
 
+    def settled(rows: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+        zeros = np.zeros(rows.num_rows, np.int64)
+        return _rows(_FOUND, rows["doc_id"].to_numpy(), rows["start"].to_numpy(), zeros + 1,
+                     zeros, zeros)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
+            known = pc.equal(pc.binary_length(batch["bytes"]), 0)
+            yield settled(batch.filter(known))
+            batch = batch.filter(pc.invert(known))
             if not batch.num_rows:
                 continue
             held.append(batch)
@@ -279,9 +330,15 @@ def _factor_ranges(min_bytes: int):
                 done = table.slice(0, whole)
                 yield solve(key[:whole], done["doc_id"].to_numpy(), done["start"].to_numpy(),
                             done["bytes"].to_pylist())
-                held = table.slice(whole).to_batches()
-            else:
-                held = table.to_batches()
+            last = table.slice(whole)
+            if pc.max(pc.binary_length(last["bytes"])).as_py() == min_bytes:
+                # Single windows, earliest first: later ones need only the first of each content.
+                content = last["bytes"].combine_chunks().dictionary_encode().indices.to_numpy()
+                first = np.zeros(len(content), bool)
+                first[np.unique(content, return_index=True)[1]] = True
+                yield settled(last.filter(pa.array(~first)))
+                last = last.filter(pa.array(first))
+            held = last.to_batches()
         if held:
             table = pa.Table.from_batches(held)
             yield solve(table["key"].to_numpy(), table["doc_id"].to_numpy(),
@@ -326,13 +383,14 @@ def _cut_out(min_bytes: int):
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Cut out what repeats: ``doc_id, n_bytes, n_removed, n_spans, kept`` for each text.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns are
-    ignored. ``n_spans`` counts the maximal removed runs and ``kept`` holds the
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, and so are
+    rows without an id and further rows with the same one (see ``one_per_id``). ``n_spans`` counts the maximal removed runs and ``kept`` holds the
     remaining bytes. A null text counts as empty, texts under ``min_bytes`` and
     empty ones stay as they are, an empty table gives no rows, and of equal
     texts the one with the smallest ``doc_id`` stays.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = one_per_id(docs).select(F.col("doc_id").cast("long"),
+                                   F.coalesce("text", F.lit("")).alias("text"))
     runs = docs.mapInArrow(_runs(min_bytes), RUNS)
     found = saved(
         runs.repartition("key").sortWithinPartitions("key", "content", "doc_id", "start")
@@ -342,7 +400,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
                .agg(F.collect_list(F.struct("start", "n", "key", "kind")).alias("runs")))
     factors = saved(
         docs.join(compare, "doc_id").mapInArrow(_spans(min_bytes), SPANS)
-        .repartition("key").sortWithinPartitions("key")
+        .repartition("key").sortWithinPartitions("key", "doc_id", "start")
         .mapInArrow(_factor_ranges(min_bytes), FOUND), "repeat-factors")
 
     removed = (found.where(F.col("kind") == REPEATED).unionByName(factors).groupBy("doc_id")

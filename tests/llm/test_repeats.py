@@ -71,7 +71,8 @@ def test_groups_too_large_to_compare_are_dealt_out_by_window(documents, monkeypa
     texts_of = dict(rows)
     joined = pa.RecordBatch.from_pylist(
         [{"doc_id": d, "text": texts_of[d], "runs": rs} for d, rs in compare.items()])
-    spans = pa.Table.from_batches(list(repeats._spans(100)(iter([joined])))).sort_by("key")
+    spans = pa.Table.from_batches(list(repeats._spans(100)(iter([joined])))).sort_by(
+        [(c, "ascending") for c in ("key", "doc_id", "start")])
     for b in repeats._factor_ranges(100)(iter(spans.to_batches(max_chunksize=50))):
         for r in b.to_pylist():
             removed.setdefault(r["doc_id"], []).append({"start": r["start"], "n": r["n"]})
@@ -83,5 +84,30 @@ def test_groups_too_large_to_compare_are_dealt_out_by_window(documents, monkeypa
     assert np.sum([v[1] for v in got.values()]) > 0
 
 
+def test_texts_that_only_repeat_themselves(documents):
+    rows = [(1, "a" * 400), (2, "b" * 100), (3, "c" * 101), (4, "-=" * 3000), (5, "d" * 1123),
+            (6, "e" * 2147), (7, "start " + "12345 " * 60 + "end"),
+            (8, "".join(f"{i:04}" for i in range(200)) + "fg" * 70), (9, "h" * 5000)]
+    for size in (100, 20):
+        assert found(documents, rows, size) == brute(rows, size)
+
+
 def test_empty_table(documents):
     assert found(documents, [], 100) == {}
+
+
+def test_very_common_windows_are_held_once():
+    import pyarrow as pa
+    window, other = b"x" * 100, b"y" * 100  # of one group, as after a clash of hashes
+    rows = [{"key": 7, "doc_id": i, "start": 5, "bytes": other if i in (9, 60_000) else window}
+            for i in range(70_000)]
+    table = pa.Table.from_pylist(rows, pa.schema(repeats._SPAN))
+    found = [r["doc_id"] for b in repeats._factor_ranges(100)(iter(table.to_batches(1000)))
+             for r in b.to_pylist()]
+    assert sorted(found) == [i for i in range(70_000) if i not in (0, 9)]
+
+
+def test_repeated_and_missing_ids(documents):
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, text), (1, text), (2, text), (3, "b"), (3, "a" * 400), (None, text)]
+    assert found(documents, rows, 100) == brute([(1, text), (2, text), (3, "a" * 400)], 100)
