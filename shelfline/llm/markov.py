@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.documents import one_per_id
 from shelfline.llm.storage import saved
 from shelfline.llm.tokens import Block, blocks
 
@@ -275,10 +276,11 @@ def likelihoods(docs: DataFrame, training: DataFrame) -> DataFrame:
     ``base_score`` is that of single words with add-one smoothing; ``score`` that
     of the hidden Markov model. Both tables need ``doc_id`` and ``text``; null
     counts as an empty text, which is its end mark alone. Without training texts
-    every token is unknown.
+    every token is unknown. Rows without an id, or with one that came already,
+    are left out.
     """
-    whole = lambda x: x.select(F.col("doc_id").cast("long"),
-                               F.coalesce("text", F.lit("")).alias("text"))
+    whole = lambda x: one_per_id(x).select(F.col("doc_id").cast("long"),
+                                           F.coalesce("text", F.lit("")).alias("text"))
     docs, training = whole(docs), whole(training)
     counts = saved(training.select("text").mapInArrow(_count, "token long, shape long, n long")
                    .groupBy("token").agg(F.min("shape").alias("shape"), F.sum("n").alias("n")),

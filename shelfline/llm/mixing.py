@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm import native
+from shelfline.llm.documents import one_per_id
 from shelfline.llm.storage import saved
 
 WEIGHTS = (5, 2, 1)
@@ -80,12 +81,13 @@ def training_order(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     Returns ``doc_id, source, size, source_size, target, taken, positions``,
     sorted by first position; ``positions`` has one entry per pass that takes
     words of the document, and documents that are not taken come last with an
-    empty one. ``docs`` needs ``doc_id`` (unique), ``text`` and ``source``. Null
+    empty one. ``docs`` needs ``doc_id``, ``text`` and ``source``; rows without
+    an id, or with one that came already, are left out. Null
     and empty texts have size 0 and are never taken; null is a source like any
     other. The order depends on the ids and sizes alone, so reruns agree.
     """
-    sizes = saved(docs.select("doc_id", "source",
-                              native.word_count(native.text_or_empty()).alias("size")), "sizes")
+    sizes = saved(one_per_id(docs).select(
+        "doc_id", "source", native.word_count(native.text_or_empty()).alias("size")), "sizes")
     targets = source_targets(sizes, weights, drifts)
     order = F.xxhash64("doc_id")
     placed = (sizes.withColumnRenamed("source", "own_source")

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.components import connected
+from shelfline.llm.documents import one_per_id
 from shelfline.llm.storage import saved
 from shelfline.llm.tokens import Block, blocks, mix
 
@@ -269,10 +270,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     Words are lower-cased (A-Z) and split at ASCII whitespace. ``component_id``
     is the smallest ``doc_id`` reachable by links, the document itself included.
     Null texts and texts without words have no shingles and link with nothing;
-    equal texts link; an empty table gives no rows. ``docs`` needs a unique
-    ``doc_id`` and ``text``.
+    equal texts link; an empty table gives no rows. ``docs`` needs ``doc_id`` and
+    ``text``; rows without an id, or with one that came already, are left out.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = one_per_id(docs).select(F.col("doc_id").cast("long"),
+                                   F.coalesce("text", F.lit("")).alias("text"))
     sets = saved(docs.mapInArrow(
         _features, "doc_id long, n_shingles long, content long, least array<long>, point binary"),
         "shingle-sets")
