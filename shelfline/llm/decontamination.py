@@ -145,7 +145,8 @@ def leaks(docs: DataFrame, items: DataFrame, max_items: int = MAX_ITEMS) -> Data
     ``question_share`` and ``answer_share`` how much of either part it repeats,
     and ``first_word`` where the passage starts. ``items`` needs ``item_id`` and
     ``text``, whose last third is taken as the answer. Null and empty texts and
-    items under three words match nothing, nor do texts without an id; repeated items are each reported.
+    items under three words match nothing, nor do texts without an id; repeated items
+    are each reported.
     """
     kinds = [("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()),
              ("question_share", pa.float64()), ("answer_share", pa.float64()),

@@ -384,10 +384,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Cut out what repeats: ``doc_id, n_bytes, n_removed, n_spans, kept`` for each text.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, and so are
-    rows without an id and further rows with the same one (see ``one_per_id``). ``n_spans`` counts the maximal removed runs and ``kept`` holds the
-    remaining bytes. A null text counts as empty, texts under ``min_bytes`` and
-    empty ones stay as they are, an empty table gives no rows, and of equal
-    texts the one with the smallest ``doc_id`` stays.
+    rows without an id and further rows with the same one (see ``one_per_id``).
+    ``n_spans`` counts the maximal removed runs and ``kept`` holds the remaining
+    bytes. A null text counts as empty, texts under ``min_bytes`` and empty ones
+    stay as they are, an empty table gives no rows, and of equal texts the one
+    with the smallest ``doc_id`` stays.
     """
     docs = one_per_id(docs).select(F.col("doc_id").cast("long"),
                                    F.coalesce("text", F.lit("")).alias("text"))
