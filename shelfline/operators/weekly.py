@@ -2,9 +2,9 @@
 
 Plan (one pass over sales):
 
-1. ``match_lines`` joins each sales line to its calendar day (a broadcast of
-   the size-checked calendar) and to the same-day inventory row(s) with a
-   shuffle join on (prod_key, store_key, date). Inner joins drop lines outside
+1. ``match_lines`` joins each sales line to its calendar day (Spark broadcasts the
+   calendar while it is small) and to the same-day inventory row(s) with a
+   join on (prod_key, store_key, date). Inner joins drop lines outside
    the calendar or without same-day stock; repeated rows repeat matches.
 2. ``merged_lines`` adds the per-line flags. Flags compare each line with the
    day's stock, so lines are never pre-aggregated by day before this step.
@@ -12,7 +12,7 @@ Plan (one pass over sales):
    planned as partial (map-side) plus final aggregation, so a hot product is
    collapsed before the shuffle.
 4. ``week_end_stock`` keeps inventory rows dated on a week-end Saturday
-   (a broadcast semi-join against the calendar's Saturdays) and picks one row
+   (a semi-join with the calendar's Saturdays) and picks one row
    per key with ``max(struct(on_hand, on_order))``.
 5. The totals and the closing stock are both hash-partitioned on K by their
    aggregations, so the final join on K adds no further shuffle.
