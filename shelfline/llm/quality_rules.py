@@ -3,8 +3,11 @@
 Fixed cut-offs suit one kind of text. Here every measure of a document is held
 against its own group: quantile sketches give the quartiles of the measure per
 language and source, and a document fails when it lies far outside them.
-Sketches merge, so groups too small to judge by themselves use the merged
-sketches of their language, or of all documents, at no extra pass over the data.
+
+A group that is largely junk would set limits that let the junk pass, so they are
+bounded by those of its language, or of all documents, where every source counts
+the same from ``MIN_GROUP`` documents on. Groups too small to judge by themselves
+use these wider limits alone. A source that is unlike the others throughout fails.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ REACH = 3.0
 #: The least distance of a limit from the quartile, so that groups of very even texts stay whole.
 SLACK = {"symbol_share": 0.1, "capital_share": 0.2, "line_share": 0.5, "repeat_share": 0.4,
          "word_length": 2.0}
+#: The most that one source may weigh in its language for the language to judge it alone.
+MAX_WEIGHT = 0.2
 
 
 def repeated_words(words: Column) -> Column:
@@ -68,28 +73,49 @@ def measured(docs: DataFrame) -> DataFrame:
         (native.count_of(text, "\n") + 1).alias("n_lines"))
 
 
+def _sides(sketches: str, measure: str) -> tuple[Column, Column]:
+    """The lowest and highest value that passes, by the quartiles of a sketch."""
+    low, high = (F.kll_sketch_get_quantile_double(F.col(sketches)[measure], F.lit(q))
+                 for q in (0.25, 0.75))
+    reach = F.greatest(REACH * (high - low), F.lit(SLACK[measure]))
+    return low - reach, high + reach
+
+
 def _limits(counts: DataFrame) -> DataFrame:
     """Per language and source: the lowest and highest value of each measure that passes."""
     groups = counts.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in SLACK])
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in SLACK]]
+    # Evenly spaced quantiles stand for a group, so a large source weighs no more than others.
+    ranks = F.array(*[F.lit((i + 0.5) / MIN_GROUP) for i in range(MIN_GROUP)])
+    weight = F.least("n", F.lit(MIN_GROUP)).cast("int")
+    places = F.transform(F.sequence(F.lit(1), weight),
+                         lambda i: ((i - 0.5) * MIN_GROUP / weight).cast("int"))
+    points = (groups.select("lang", weight.alias("weight"), F.explode(places).alias("place"), *[
+        F.kll_sketch_get_quantile_double(m, ranks).alias(m) for m in SLACK])
+        .select("lang", "weight", *[F.get(m, "place").alias(m) for m in SLACK]))
+    wider = points.groupBy("lang").agg(
+        F.count("*").alias("n"), F.max("weight").alias("largest"),
+        *[F.kll_sketch_agg_double(m).alias(m) for m in SLACK])
+    every = wider.agg(*[F.kll_merge_agg_double(m).alias(m) for m in SLACK])
     sketches = lambda name: F.struct("n", *SLACK).alias(name)
     chosen = (
         groups.select(F.col("lang").alias("group_lang"), F.col("source").alias("group_source"),
                       sketches("own"))
-        .join(groups.groupBy("lang").agg(*merged).select("lang", sketches("wider")),
+        .join(wider.select("lang", "largest", sketches("wider")),
               F.col("group_lang").eqNullSafe(F.col("lang")))
-        .join(groups.agg(*merged).select(sketches("every"))))  # one row
-    sketch = (F.when(F.col("own")["n"] >= MIN_GROUP, F.col("own"))
-              .when(F.col("wider")["n"] >= MIN_GROUP, F.col("wider")).otherwise(F.col("every")))
-    limits = chosen.select("group_lang", "group_source", sketch.alias("sketch"))
+        .join(every.select(F.struct(*SLACK).alias("every"))))  # one row
+    by_own, by_language = F.col("own.n") >= MIN_GROUP, F.col("wider.n") >= MIN_GROUP
+    one_sided = F.col("largest") > MAX_WEIGHT * F.col("wider.n")
     columns = []
-    for measure, slack in SLACK.items():
-        low, high = (F.kll_sketch_get_quantile_double(F.col("sketch")[measure], F.lit(q))
-                     for q in (0.25, 0.75))
-        reach = F.greatest(REACH * (high - low), F.lit(slack))
-        columns += [(low - reach).alias(f"{measure}_low"), (high + reach).alias(f"{measure}_high")]
-    return limits.select("group_lang", "group_source", *columns)
+    for measure in SLACK:
+        # Word lengths differ between languages: other languages judge them only if nothing else can.
+        by_all = ~by_language & ~by_own if measure == "word_length" else ~by_language | one_sided
+        sides = [[F.when(used, side) for side in _sides(name, measure)] for name, used in
+                 (("own", by_own), ("wider", by_language), ("every", by_all))]
+        lows, highs = zip(*sides, strict=True)
+        columns += [F.greatest(*lows).alias(f"{measure}_low"),
+                    F.least(*highs).alias(f"{measure}_high")]
+    return chosen.select("group_lang", "group_source", *columns)
 
 
 def judged(docs: DataFrame) -> DataFrame:

@@ -44,6 +44,21 @@ def test_limits_follow_the_group(spark):
     assert dropped == {5000}  # symbols are usual in code, not in prose
 
 
+def test_junk_sets_no_limits(spark):
+    rng = random.Random(3)
+    def text(symbols):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) + "#" * symbols
+                        for _ in range(60))
+    # Made-up junk: half of one large source, all of another, and half of a language's only one.
+    rows = [(i, text(0), "en", f"site{i % 24}") for i in range(1440)]
+    rows += [(1000 + i, text(i % 2), "en", "mixed") for i in range(600)]
+    rows += [(2000 + i, text(1), "en", "spam") for i in range(400)]
+    rows += [(3000 + i, text(i % 2), "fi", "only") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    dropped = {r.doc_id for r in quality_rules.judged(docs).where("not kept").collect()}
+    assert dropped == {i for i, text, _, _ in rows if "#" in text}
+
+
 def test_empty_table(spark):
     assert quality_rules.judged(spark.createDataFrame(
         [], "doc_id long, text string, lang string, source string")).collect() == []
