@@ -8,8 +8,10 @@ the item that it covers. All items above a threshold are wanted, not a top list.
 Most passages are dismissed without looking at any item, in the manner of
 block-max WAND: the largest share a word has in any item bounds what it can add,
 and the same per block of items decides which blocks to open. What remains is
-verified: the passage must hold the item's question and its answer, each as word
-triples, not just their words.
+verified: the passage must hold the item's question and its answer, not just
+their words. Either most word triples of both are found, or the answer follows the
+question with few words changed, added or left out. The threshold of an item is low
+enough that its two weightiest words may be among the changed ones.
 
 The index has a size limit; larger benchmarks are searched in several parts.
 """
@@ -33,6 +35,11 @@ OVERLAP = 0.6
 ANSWER_SHARE = 1 / 3
 ITEM_BLOCK = 16
 MAX_ITEMS = 20_000
+#: Words of an item that may be changed, and the least words of an item for that.
+CHANGED = 2
+MIN_CHANGED = 6
+#: Passages that are aligned with items at a time.
+ALIGNED = 4096
 K1, B = 1.2, 0.75
 
 
@@ -56,7 +63,7 @@ class ItemIndex:
 
     def __init__(self, ids: np.ndarray, texts: pa.Array) -> None:
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
-        item, words = [], []
+        item, words, answers = [], [], []
         for block in blocks(texts):
             block = block.lowered()
             begin, end, first = block.words(ALPHANUMERIC)
@@ -67,6 +74,7 @@ class ItemIndex:
                     answer = max(3, int(len(piece) * ANSWER_SHARE))
                     item.append(ids[block.first_row + d])
                     words.append(piece)
+                    answers.append(answer)
                     self.parts.append((_triples(piece[:-answer] if len(piece) >= answer + 3 else piece),
                                        _triples(piece[-answer:])))
         self.items = np.array(item, np.int64)
@@ -75,6 +83,9 @@ class ItemIndex:
         piece = np.repeat(np.arange(n), sizes.astype(int))
         word = np.concatenate(words) if n else np.zeros(0, np.uint64)
         self.words, word = np.unique(word, return_inverse=True)
+        self.size, self.answer = sizes.astype(int), np.array(answers, int)
+        self.text = np.full((n, int(self.size.max(initial=0))), -1)
+        self.text[np.arange(self.text.shape[1]) < self.size[:, None]] = word
         pairs, times = np.unique(word * max(n, 1) + piece, return_counts=True)
         word, self.piece = pairs // max(n, 1), pairs % max(n, 1)
         self.first = np.searchsorted(word, np.arange(len(self.words) + 1))
@@ -84,7 +95,15 @@ class ItemIndex:
             times + K1 * (1 - B + B * sizes[self.piece] / max(sizes.mean(), 1) if n else 1))
         total = np.bincount(self.piece, weight, n)
         self.share = weight / total[self.piece]
-        self.bound = np.maximum.reduceat(self.share, self.first[:-1]) if n else self.share
+        # What a passage must cover, and each word's part of that.
+        heaviest = np.lexsort((-self.share, self.piece))
+        rank = np.arange(len(heaviest)) - np.searchsorted(self.piece[heaviest], self.piece[heaviest])
+        spare = np.where(self.size < MIN_CHANGED, 0, np.minimum(
+            CHANGED, (self.answer * (1 - OVERLAP) + 1e-9).astype(int)))
+        lost = np.where(rank < spare[self.piece[heaviest]], self.share[heaviest], 0)
+        self.needed = np.minimum(THRESHOLD, 1 - np.bincount(self.piece[heaviest], lost, n)) - 1e-9
+        part = self.share / self.needed[self.piece]
+        self.bound = np.maximum.reduceat(part, self.first[:-1]) if n else part
         # The same per block of pieces: the largest share of the word in the block.
         block_of = self.piece // ITEM_BLOCK
         fresh = np.ones(len(word), bool)
@@ -92,7 +111,31 @@ class ItemIndex:
         at = np.flatnonzero(fresh)
         self.block, self.block_first = block_of[at], np.searchsorted(word[at],
                                                                     np.arange(len(self.words) + 1))
-        self.block_bound = np.maximum.reduceat(self.share, at) if n else self.share
+        self.block_bound = np.maximum.reduceat(part, at) if n else part
+
+    def _aligned(self, piece: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shares of question and answer that stand in passages in order, one after the other.
+
+        These are edit distances to the best stretch of the passage. The answer
+        may begin wherever enough of the question has ended.
+        """
+        size, asked = self.size[piece], self.size[piece] - self.answer[piece]
+        at = np.arange(passage.shape[1] + 1, dtype=np.int16)
+        cost = np.zeros((len(piece), len(at)), np.int16)
+        question = np.zeros(len(piece))
+        for i in range(int(size.max(initial=0))):
+            turn = np.flatnonzero(asked == i)
+            question[turn] = 1 - cost[turn].min(axis=1) / asked[turn]
+            ended = cost[turn] <= (1 - OVERLAP) * asked[turn, None] + 1e-9
+            cost[turn] = np.where(ended, 0, PASSAGE)
+            live = np.flatnonzero(size > i)
+            old = cost[live]
+            new = old + np.int16(1)
+            other = passage[live] != self.text[piece[live], i][:, None]
+            np.minimum(new[:, 1:], old[:, :-1] + other, out=new[:, 1:])
+            cost[live] = np.minimum.accumulate(new - at, axis=1) + at
+        answer = np.maximum(0, 1 - cost.min(axis=1) / self.answer[piece])
+        return question, answer
 
     def search(self, block: Block) -> Iterator[tuple[int, int, float, float, float, int]]:
         """Text, item, score, shares of question and answer found, first word of the passage."""
@@ -113,13 +156,13 @@ class ItemIndex:
         pairs = np.unique(passage * len(self.words) + word)
         passage, word = pairs // len(self.words), pairs % len(self.words)
         bound = np.bincount(passage, self.bound[word], int(per_text.sum()))
-        live = bound[passage] >= THRESHOLD
+        live = bound[passage] >= 1
         passage, word = passage[live], word[live]
 
         n_blocks = -(-len(self.items) // ITEM_BLOCK)
         at, whose = _expand(self.block_first, word)
         cell, cells = np.unique(passage[whose] * n_blocks + self.block[at], return_inverse=True)
-        opened = cell[np.bincount(cells, self.block_bound[at], len(cell)) >= THRESHOLD]
+        opened = cell[np.bincount(cells, self.block_bound[at], len(cell)) >= 1]
 
         at, whose = _expand(self.first, word)
         inside = np.isin(passage[whose] * n_blocks + self.piece[at] // ITEM_BLOCK, opened)
@@ -127,15 +170,26 @@ class ItemIndex:
         pair, pairs = np.unique(passage[whose] * len(self.items) + self.piece[at],
                                 return_inverse=True)
         score = np.bincount(pairs, self.share[at], len(pair))
-        for i in np.flatnonzero(score >= THRESHOLD):
-            where, piece = divmod(int(pair[i]), len(self.items))
-            row = int(np.searchsorted(offset, where, "right")) - 1
-            start = first[row] + (where - offset[row]) * STRIDE
-            triples = _triples(hashes[start:min(start + PASSAGE, first[row + 1])])
-            question, answer = (float(np.isin(p, triples).mean()) for p in self.parts[piece])
-            if min(question, answer) >= OVERLAP:
-                yield (row, int(self.items[piece]), float(min(score[i], 1.0)), question, answer,
-                       int(start - first[row]))
+        hit = np.flatnonzero(score >= self.needed[pair % len(self.items)])
+        where, piece = np.divmod(pair[hit], len(self.items))
+        row = np.searchsorted(offset, where, "right") - 1
+        start = first[row] + (where - offset[row]) * STRIDE
+        stop = np.minimum(start + PASSAGE, first[row + 1])
+        shares = np.zeros((len(hit), 2))
+        for i in range(len(hit)):
+            triples = _triples(hashes[start[i]:stop[i]])
+            shares[i] = [np.isin(p, triples).mean() for p in self.parts[piece[i]]]
+        number = np.where(self.words[number] == hashes, number, -1)
+        unsure = np.flatnonzero((shares.min(axis=1) < OVERLAP) & (self.size[piece] >= MIN_CHANGED))
+        for some in np.split(unsure, range(ALIGNED, len(unsure), ALIGNED)):
+            place = start[some, None] + np.arange(PASSAGE)
+            passages = np.where(place < stop[some, None],
+                                number[np.minimum(place, len(number) - 1)], -1)
+            shares[some] = np.maximum(shares[some], np.stack(
+                self._aligned(piece[some], passages), axis=1))
+        for i in np.flatnonzero(shares.min(axis=1) >= OVERLAP - 1e-9):
+            yield (int(row[i]), int(self.items[piece[i]]), float(min(score[hit[i]], 1.0)),
+                   float(shares[i, 0]), float(shares[i, 1]), int(start[i] - first[row[i]]))
 
 
 def leaks(docs: DataFrame, items: DataFrame, max_items: int = MAX_ITEMS) -> DataFrame:

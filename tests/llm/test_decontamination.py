@@ -42,6 +42,25 @@ def test_finds_planted_items_and_nothing_else(spark, documents):
     assert found(spark, documents, items, docs, max_items=20) == planted
 
 
+def test_finds_items_with_words_changed(spark, documents):
+    rng = random.Random(6)
+    words = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(rng.choice([2, 6])))
+                       for _ in range(n)]
+    items = [(i, words(rng.randrange(15, 60))) for i in range(80)]
+    docs, planted = [], set()
+    for item, passage in items:
+        answer = len(passage) // 3
+        for k, places in enumerate([[-1], [-2], [-2, -4], rng.sample(range(len(passage)), 2)]):
+            copy = list(passage)
+            for place in places:
+                copy[place] = "changed"
+            docs.append((item * 10 + k, " ".join(words(90) + copy + words(40))))
+            planted.add((item * 10 + k, item))
+        # The question with another answer is not the item.
+        docs.append((item * 10 + 9, " ".join(words(90) + passage[:-answer] + words(answer + 40))))
+    assert found(spark, documents, [(i, " ".join(w)) for i, w in items], docs) == planted
+
+
 def test_empty_tables(spark, documents):
     assert found(spark, documents, [], [(1, "a b c")]) == set()
     assert found(spark, documents, [(1, "a b c")], []) == set()
