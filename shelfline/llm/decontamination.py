@@ -13,6 +13,9 @@ their words. Either most word triples of both are found, or the answer follows t
 question with few words changed, added or left out. The threshold of an item is low
 enough that its two weightiest words may be among the changed ones.
 
+Scripts without spaces between words, such as Chinese, Japanese and Thai, go by
+character: each counts as a word.
+
 The index has a size limit; larger benchmarks are searched in several parts.
 """
 
@@ -25,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.tokens import ALPHANUMERIC, Block, blocks, mix
+from shelfline.llm.tokens import Block, blocks, mix
 
 #: Passages start every ``STRIDE`` words. Longer items are covered in pieces of a stride.
 PASSAGE = 128
@@ -66,7 +69,7 @@ class ItemIndex:
         item, words, answers = [], [], []
         for block in blocks(texts):
             block = block.lowered()
-            begin, end, first = block.words(ALPHANUMERIC)
+            begin, end, first = block.terms()
             hashes = block.span_hashes(begin, end)
             for d in range(len(block)):
                 own = hashes[first[d]:first[d + 1]]
@@ -140,7 +143,7 @@ class ItemIndex:
     def search(self, block: Block) -> Iterator[tuple[int, int, float, float, float, int]]:
         """Text, item, score, shares of question and answer found, first word of the passage."""
         block = block.lowered()
-        begin, end, first = block.words(ALPHANUMERIC)
+        begin, end, first = block.terms()
         if not len(begin) or not len(self.words):
             return
         hashes = block.span_hashes(begin, end)

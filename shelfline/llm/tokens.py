@@ -29,6 +29,21 @@ NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[65:91] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
+# By code point up to U+FFFF: characters of scripts without spaces between words, each a term
+# of its own, and punctuation outside ASCII that such scripts use.
+_ALONE, _BETWEEN = 1, 2
+_KINDS = np.zeros(1 << 16, np.uint8)
+for _first, _last in [(0x0E00, 0x0EFF), (0x0F00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF),
+                      (0x1A20, 0x1AAF), (0x2E80, 0x2FDF), (0x3005, 0x3007), (0x3021, 0x312F),
+                      (0x31A0, 0x9FFF), (0xA9E0, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF),
+                      (0xFF66, 0xFF9F)]:
+    _KINDS[_first:_last + 1] = _ALONE
+for _first, _last in [(0x0F0B, 0x0F14), (0x104A, 0x104B), (0x17D4, 0x17DA), (0x2010, 0x205F),
+                      (0x3000, 0x3004), (0x3008, 0x3020), (0x3030, 0x3030), (0x30FB, 0x30FB),
+                      (0xFE10, 0xFE1F), (0xFE30, 0xFE6F), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20),
+                      (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]:
+    _KINDS[_first:_last + 1] = _BETWEEN
+
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the 64 output bits (the MurmurHash3 finaliser)."""
@@ -83,10 +98,31 @@ class Block:
 
     def words(self, kept: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Begin and end of each word, and where each text's words begin (one more at the end)."""
-        inside = kept[self.data]
+        return self._runs(kept[self.data], self.bounds)
+
+    def terms(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``words`` of letters and digits, but scripts without spaces go by character."""
+        inside = ALPHANUMERIC[self.data]
+        lead = np.flatnonzero(self.data >= 0xE0)  # characters of three or four bytes
+        if not len(lead):
+            return self._runs(inside, self.bounds)
+        one, two, three = (self.data[np.minimum(lead + k, len(self.data) - 1)].astype(np.int64)
+                           for k in range(3))
+        kind = _KINDS[(one & 15) << 12 | (two & 63) << 6 | three & 63]
+        # Four bytes: ideographs from U+20000 on.
+        kind = np.where(one >= 0xF0, np.where((one == 0xF0) & (two >= 0xA0), _ALONE, 0), kind)
+        for k in range(3):
+            place = lead[kind == _BETWEEN] + k
+            inside[place[place < len(inside)]] = False
+        alone = kind == _ALONE
+        return self._runs(inside, np.concatenate([
+            self.bounds, lead[alone], lead[alone] + np.where(one[alone] >= 0xF0, 4, 3)]))
+
+    def _runs(self, inside: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Runs of the bytes that are ``inside``, cut before the given places."""
         before, after = np.zeros(len(inside), bool), np.zeros(len(inside), bool)
         before[1:], after[:-1] = inside[:-1], inside[1:]
-        edges = self.bounds[(self.bounds > 0) & (self.bounds < len(inside))]
+        edges = cuts[(cuts > 0) & (cuts < len(inside))]
         before[edges] = after[edges - 1] = False
         begin = np.flatnonzero(inside & ~before)
         return begin, np.flatnonzero(inside & ~after) + 1, np.searchsorted(begin, self.bounds)

@@ -61,6 +61,15 @@ def test_finds_items_with_words_changed(spark, documents):
     assert found(spark, documents, [(i, " ".join(w)) for i, w in items], docs) == planted
 
 
+def test_finds_items_in_scripts_without_spaces(spark, documents):
+    items = [(1, "水在标准大气压下的沸点是多少？答案是一百摄氏度。"), (2, "日本で一番高い山は何ですか。富士山です。"),
+             (3, "เมืองหลวงของประเทศไทยคือกรุงเทพมหานคร"), (4, "𠀀𠀁𠀂𠀃𠀄𠀅𠀆𠀇")]
+    before, after = "我们昨天去公园散步，看见很多花，", "然后大家一起回家吃晚饭" * 9
+    docs = [(i, before * 5 + text.rstrip("。") + after) for i, text in items]
+    docs += [(9, before * 5 + after), (10, items[0][1].replace("标", "高"))]
+    assert found(spark, documents, items, docs) == {(1, 1), (2, 2), (3, 3), (4, 4), (10, 1)}
+
+
 def test_empty_tables(spark, documents):
     assert found(spark, documents, [], [(1, "a b c")]) == set()
     assert found(spark, documents, [(1, "a b c")], []) == set()
