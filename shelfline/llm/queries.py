@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ from shelfline.llm import (
     repeats,
     similar,
     toxicity,
+    vector_codes,
 )
 from shelfline.llm.learning import fold
+from shelfline.llm.storage import saved
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +96,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that stand in documents."""
     return decontamination.leaks(_table(spark, folder, "documents"),
                                  _table(spark, folder, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code, its error and that of its label, and a checksum of the codebooks."""
+    vectors = vector_codes.usable(_table(spark, folder, "embeddings"))
+    codebooks = vector_codes.train(vectors)
+    codes = saved(vector_codes.coded(vectors, codebooks), "vector-codes")
+    errors = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    checksum = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(checksum).alias("codebooks_sha256"))
