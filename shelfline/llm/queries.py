@@ -13,6 +13,7 @@ from shelfline.llm import (
     licenses,
     markov,
     mixing,
+    personal_data,
     quality_model,
     quality_rules,
     repeats,
@@ -108,3 +109,14 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return codes.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
         F.lit(checksum).alias("codebooks_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: certain spans by kind, and all that were found."""
+    found = personal_data.found(_table(spark, folder, "documents"))
+    certain = F.filter("spans", lambda span: span["certain"])
+    counts = [F.size(F.filter("spans", lambda span: span["certain"] & (span["kind"] == i)))
+              .cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts,
+                        F.sha2(personal_data.listed(certain), 256).alias("base_sha256"),
+                        personal_data.listed(F.col("spans")).alias("spans"))
