@@ -24,19 +24,22 @@ from shelfline.sources.csv_files import read_typed_csv
 OUTCOMES = "run_date DATE, ready BOOLEAN, missing ARRAY<STRING>"
 
 
-def record_alerts(missing: DataFrame, root: str) -> None:
-    """Write missing snapshots (feed_root, run_date, table_name) under ``_alerts``.
+def record_alerts(checked: DataFrame, root: str) -> None:
+    """Write what each check (feed_root, run_date, missing) found absent under ``_alerts``.
 
-    Each landing root and run date has a folder of its own, replaced on a rerun.
+    Each landing root and run date has a folder of its own, replaced by every
+    later check. A complete feed leaves a row without a table there, so a
+    snapshot that lands late takes its alert back.
     """
-    (missing.select("table_name", "run_date", "feed_root")
+    (checked.select(F.explode_outer("missing").alias("table_name"), "run_date", "feed_root")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date", "feed_root").parquet(f"{root.rstrip('/')}/_alerts"))
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshots missing at the latest check of each landing root and run date."""
     return (spark.read.schema("table_name STRING, run_date DATE, feed_root STRING")
-            .parquet(f"{root.rstrip('/')}/_alerts"))
+            .parquet(f"{root.rstrip('/')}/_alerts").where(F.col("table_name").isNotNull()))
 
 
 def gate(listing: DataFrame, run_date: dt.date, root: str) -> DataFrame:
@@ -46,8 +49,8 @@ def gate(listing: DataFrame, run_date: dt.date, root: str) -> DataFrame:
     written to ``launches/date=yyyyMMdd`` for the jobs that load them. Returns
     the check's rows.
     """
-    record_alerts(feeds.feed_missing(listing, [run_date]), root)
     checked = feeds.feed_gate(listing, run_date)
+    record_alerts(checked.withColumn("run_date", F.lit(run_date)), root)
     (checked.where("ready").select("feed_root", "manifest")
      .write.mode("overwrite").json(publish.partition_path(root, "launches", run_date)))
     return checked
@@ -75,12 +78,11 @@ def refresh(spark: SparkSession, landing_folder: str, run_dates: list[dt.date],
     for run_date in sorted(set(run_dates)):
         manifest = landing.manifest(snapshots, landing_folder, run_date)
         missing = sorted(set(feeds.REQUIRED_TABLES) - set(manifest))
-        if missing:
-            record_alerts(spark.createDataFrame(
-                [(landing_folder, run_date, table) for table in missing],
-                "feed_root STRING, run_date DATE, table_name STRING"), publish_root)
-        else:
+        if not missing:
             publish_snapshots(spark, manifest, run_date, publish_root)
+        record_alerts(spark.createDataFrame(
+            [(landing_folder, run_date, missing)],
+            "feed_root STRING, run_date DATE, missing ARRAY<STRING>"), publish_root)
         outcomes.append((run_date, not missing, missing))
     name = publish.register_published(spark, publish_root, table_name)
     published = publish.verification_query(spark, name)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.operators.forecast import latest_weeks, next_weeks, tested_forecast
+from shelfline.operators.stockouts import awaiting_delivery, stockout_risks
 from shelfline.operators.weekly import weekly_fact
 from shelfline.sources.fact_store import read_fact_table, write_fact_table
 
@@ -30,3 +34,25 @@ def weekly_demand_forecast(spark: SparkSession, sales: DataFrame, inventory: Dat
             "end_day_of_wk", "prod_key", "store_key", "total_sales_qty AS actual_qty",
             "CAST(0 AS DOUBLE) AS forecast_qty")
     return tested_forecast(fact, sales, calendar, latest[:WEEKS])
+
+
+def stockout_forecast(spark: SparkSession, sales: DataFrame, inventory: DataFrame,
+                      calendar: DataFrame, root: str) -> DataFrame:
+    """Write the latest day's risks of running out, riskiest first, to ``{root}/latest``.
+
+    Returns the test: the risks of the latest four weeks' stock whose delivery
+    was due by the day after the latest one, beside whether it ran out. The
+    latest day is that of the inventory within the calendar.
+    """
+    days = calendar.select("cal_dt").distinct()
+    last = inventory.join(days, "cal_dt", "left_semi").agg(F.max("cal_dt")).first()[0]
+    last = last or dt.date(1970, 1, 1)  # no stock, no risks
+    first = last - dt.timedelta(weeks=WEEKS) + dt.timedelta(days=1)
+    awaiting_delivery(inventory.where(F.col("cal_dt") <= F.lit(last)), sales).write.mode(
+        "overwrite").parquet(f"{root}/waiting")
+    waiting = spark.read.parquet(f"{root}/waiting")
+    (stockout_risks(waiting, last, last).drop("ran_out")
+     .orderBy(F.desc("risk"), "next_delivery_dt", "store_key", "prod_key")
+     .write.mode("overwrite").parquet(f"{root}/latest"))
+    return stockout_risks(waiting, first, last).where(
+        F.date_diff("next_delivery_dt", F.lit(last)) <= 1)

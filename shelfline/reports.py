@@ -20,7 +20,7 @@ from shelfline.functions.paths import object_root
 from shelfline.operators import (audits, documented, feeds, planning, reporting, revisions,
                                  triggers, validation, weekly)
 from shelfline.operators.validation import table_of_file
-from shelfline.plans import daily, deltas, forecasts, loads, merge, publish
+from shelfline.plans import daily, deltas, forecasts, history, loads, merge, publish
 from shelfline.session import work_dir
 from shelfline.sources import catalog, csv_files
 from shelfline.sources.fact_store import write_fact_table
@@ -168,6 +168,25 @@ def weekly_demand_forecast(spark: SparkSession, folder: str,
                                             root or work_dir(spark, "demand-forecast"))
 
 
+def attributes_at_sale(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Sales lines with the store and product attributes that held on their day.
+
+    The history of both dimensions, from the landed snapshots, is written under ``root``.
+    """
+    return history.attributes_at_sale(spark, read_table(spark, folder, "feed_lines"),
+                                      read_retail(spark, folder, "sales"),
+                                      root or work_dir(spark, "dimension-history"))
+
+
+def stockout_forecast(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Risk that stock ran out before its delivery, beside what happened, for the latest four weeks.
+
+    The risks of the stock that now awaits a delivery are written under ``root``.
+    """
+    return forecasts.stockout_forecast(spark, *_facts(spark, folder),
+                                       root or work_dir(spark, "stockout-forecast"))
+
+
 def newest_tenth_threshold(sales: DataFrame) -> int:
     """A trans_id threshold leaving the newest tenth of the basket-id range above it.
 

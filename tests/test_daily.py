@@ -35,6 +35,7 @@ def test_landed_files_to_published_table(spark, scratch):
     publish.snapshot_export(spark, {t: tables[t] for t in ("sales", "store")}, landing, LATE)
     again = daily.refresh(spark, landing, [LATE], out).first()
     assert again.ready and again.fact_rows > 0
+    assert daily.read_alerts(spark, out).isEmpty()
     table = spark.table(publish.published_table(out)).where(F.col("run_date") == F.lit(READY))
     got = table.select(*schemas.WEEKLY_FACT_COLUMNS)
     assert normalise(map(tuple, got.collect())) == normalise(map(tuple, want.collect()))
@@ -56,6 +57,12 @@ def test_gate_alerts_per_root_and_hands_over_ready_ones(spark, scratch):
     assert [r.feed_root for r in launches] == ["s3://a"]
     assert "sales_20240106.csv" in launches[0].manifest
 
+    late = spark.createDataFrame([("s3://c/store_20240106.csv", 5, dt.datetime(2024, 1, 7))],
+                                 listing.schema)
+    daily.gate(listing.union(late), day, scratch).collect()
+    alerts = {(a.feed_root, a.table_name) for a in daily.read_alerts(spark, scratch).collect()}
+    assert alerts == {("s3://b", "calendar")}
+
 
 def test_mistyped_stamp_does_not_slow_the_check(spark, scratch):
     # Made-up listing with one stamp far in the future.
