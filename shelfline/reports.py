@@ -20,7 +20,7 @@ from shelfline.functions.paths import object_root
 from shelfline.operators import (audits, documented, feeds, planning, reporting, revisions,
                                  triggers, validation, weekly)
 from shelfline.operators.validation import table_of_file
-from shelfline.plans import daily, deltas, forecasts, history, loads, merge, publish
+from shelfline.plans import corrections, daily, deltas, forecasts, history, loads, merge, publish
 from shelfline.session import work_dir
 from shelfline.sources import catalog, csv_files
 from shelfline.sources.fact_store import write_fact_table
@@ -168,6 +168,15 @@ def weekly_demand_forecast(spark: SparkSession, folder: str,
                                             root or work_dir(spark, "demand-forecast"))
 
 
+def fact_from_deltas(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The published weekly fact after taking back rows that it counted several times.
+
+    The fact as first published stays under ``root``.
+    """
+    return corrections.repeats_taken_back(spark, *_facts(spark, folder),
+                                          root or work_dir(spark, "corrected-fact"))
+
+
 def attributes_at_sale(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Sales lines with the store and product attributes that held on their day.
 
