@@ -4,10 +4,12 @@ Fixed cut-offs suit one kind of text. Here every measure of a document is held
 against its own group: quantile sketches give the quartiles of the measure per
 language and source, and a document fails when it lies far outside them.
 
-A group that is largely junk would set limits that let the junk pass, so they are
-bounded by those of its language, or of all documents, where every source counts
-the same from ``MIN_GROUP`` documents on. Groups too small to judge by themselves
-use these wider limits alone. A source that is unlike the others throughout fails.
+Junk must not set limits that let it pass, so a group is also held against its
+language, or all documents, where every source counts the same. But a source
+that is unlike the others throughout, code among prose, keeps what its own
+undisputed part supports: the limits are never tighter than the better three
+fifths of its documents ask for. Groups have a say by their size, without a step
+between small and large ones, and none when most of their texts fail the base rule.
 """
 
 from __future__ import annotations
@@ -22,15 +24,15 @@ SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A group needs this many documents for limits of its own.
-MIN_GROUP = 200
+#: Most documents of one source that count in its language.
+MAX_SHARE = 200
+#: How many documents' weight the wider limits have in those of a group.
+PRIOR = 20
 #: A measure fails beyond this many quartile distances from the quartiles.
 REACH = 3.0
 #: The least distance of a limit from the quartile, so that groups of very even texts stay whole.
 SLACK = {"symbol_share": 0.1, "capital_share": 0.2, "line_share": 0.5, "repeat_share": 0.4,
          "word_length": 2.0}
-#: The most that one source may weigh in its language for the language to judge it alone.
-MAX_WEIGHT = 0.2
 
 
 def repeated_words(words: Column) -> Column:
@@ -81,15 +83,25 @@ def _sides(sketches: str, measure: str) -> tuple[Column, Column]:
     return low - reach, high + reach
 
 
+def _undisputed(sketches: str, measure: str) -> tuple[Column, Column]:
+    """The same by the values that junk of up to three fifths, on either side, cannot reach."""
+    least, low, high, most = (F.kll_sketch_get_quantile_double(F.col(sketches)[measure], F.lit(q))
+                              for q in (0.05, 0.4, 0.6, 0.95))
+    reach = lambda spread: F.greatest(2 * REACH * spread, F.lit(SLACK[measure]))
+    return high - reach(most - high), low + reach(low - least)
+
+
 def _limits(counts: DataFrame) -> DataFrame:
     """Per language and source: the lowest and highest value of each measure that passes."""
+    fine = ~F.col("base_failed")
     groups = counts.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in SLACK])
+        F.count_if(fine).alias("n"), F.count_if("base_failed").alias("failed"),
+        *[F.kll_sketch_agg_double(F.when(fine, F.col(m))).alias(m) for m in SLACK]).where("n > 0")
     # Evenly spaced quantiles stand for a group, so a large source weighs no more than others.
-    ranks = F.array(*[F.lit((i + 0.5) / MIN_GROUP) for i in range(MIN_GROUP)])
-    weight = F.least("n", F.lit(MIN_GROUP)).cast("int")
+    ranks = F.array(*[F.lit((i + 0.5) / MAX_SHARE) for i in range(MAX_SHARE)])
+    weight = F.least("n", F.lit(MAX_SHARE)).cast("int")
     places = F.transform(F.sequence(F.lit(1), weight),
-                         lambda i: ((i - 0.5) * MIN_GROUP / weight).cast("int"))
+                         lambda i: ((i - 0.5) * MAX_SHARE / weight).cast("int"))
     points = (groups.select("lang", weight.alias("weight"), F.explode(places).alias("place"), *[
         F.kll_sketch_get_quantile_double(m, ranks).alias(m) for m in SLACK])
         .select("lang", "weight", *[F.get(m, "place").alias(m) for m in SLACK]))
@@ -97,24 +109,29 @@ def _limits(counts: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.max("weight").alias("largest"),
         *[F.kll_sketch_agg_double(m).alias(m) for m in SLACK])
     every = wider.agg(*[F.kll_merge_agg_double(m).alias(m) for m in SLACK])
-    sketches = lambda name: F.struct("n", *SLACK).alias(name)
+    sketches = lambda name: F.struct(*SLACK).alias(name)
     chosen = (
         groups.select(F.col("lang").alias("group_lang"), F.col("source").alias("group_source"),
-                      sketches("own"))
-        .join(wider.select("lang", "largest", sketches("wider")),
+                      F.greatest(F.col("n") - F.col("failed"), F.lit(0)).alias("say"), sketches("own"))
+        .join(wider.select("lang", "n", "largest", sketches("wider")),
               F.col("group_lang").eqNullSafe(F.col("lang")))
-        .join(every.select(F.struct(*SLACK).alias("every"))))  # one row
-    by_own, by_language = F.col("own.n") >= MIN_GROUP, F.col("wider.n") >= MIN_GROUP
-    one_sided = F.col("largest") > MAX_WEIGHT * F.col("wider.n")
+        .join(every.select(sketches("every"))))  # one row
+
+    def mean(narrow: Column, documents: Column, wide: Column) -> Column:
+        return (narrow * documents + wide * PRIOR) / (documents + PRIOR)
+
     columns = []
     for measure in SLACK:
-        # Word lengths differ between languages: other languages judge them only if nothing else can.
-        by_all = ~by_language & ~by_own if measure == "word_length" else ~by_language | one_sided
-        sides = [[F.when(used, side) for side in _sides(name, measure)] for name, used in
-                 (("own", by_own), ("wider", by_language), ("every", by_all))]
-        lows, highs = zip(*sides, strict=True)
-        columns += [F.greatest(*lows).alias(f"{measure}_low"),
-                    F.least(*highs).alias(f"{measure}_high")]
+        # A language is no check on its only source. Word lengths differ too much between languages.
+        others = F.col("n") - (0 if measure == "word_length" else F.col("largest"))
+        parts = [_sides("every", measure), _sides("wider", measure), _sides("own", measure),
+                 _undisputed("own", measure)]
+        for side, tighter, looser, end in ((0, F.greatest, F.least, "low"), (1, F.least, F.greatest, "high")):
+            every_, language, own, undisputed = (part[side] for part in parts)
+            wide = mean(language, others, every_)
+            usual = tighter(wide, mean(own, F.col("say"), wide))
+            columns.append(looser(usual, mean(undisputed, F.col("say"), usual))
+                           .alias(f"{measure}_{end}"))
     return chosen.select("group_lang", "group_source", *columns)
 
 
@@ -134,7 +151,7 @@ def judged(docs: DataFrame) -> DataFrame:
         "line_share": share("n_dup_lines", "n_lines"),
         "repeat_share": share("n_repeat_words", "n_words"),
         "word_length": share("word_chars", "n_words")})
-    limits = _limits(counts.where(~F.col("base_failed")))
+    limits = _limits(counts)
     inside = F.lit(True)
     for measure in SLACK:
         inside = inside & F.col(measure).between(F.col(f"{measure}_low"), F.col(f"{measure}_high"))
