@@ -35,11 +35,21 @@ def weekly_star_view(fact: DataFrame, product: DataFrame, store: DataFrame,
                     "yr_wk_num", "yr_mnth_num"))
 
 
+def product_categories(product: DataFrame) -> DataFrame:
+    """One category per product key: the smallest non-null name."""
+    return (product.where(F.col("prod_key").isNotNull())
+            .groupBy("prod_key").agg(F.min("category_name").alias("category_name")))
+
+
+def store_markets(store: DataFrame) -> DataFrame:
+    """One market per store key: the smallest non-null market key."""
+    return (store.where(F.col("store_key").isNotNull())
+            .groupBy("store_key").agg(F.min("market_key").alias("market_key")))
+
+
 def category_week_rollup(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Weekly totals per product category (the smallest non-null name of a product key)."""
-    category = (product.where(F.col("prod_key").isNotNull())
-                .groupBy("prod_key").agg(F.min("category_name").alias("category_name")))
-    labelled = fact.join(category, "prod_key", "left")
+    labelled = fact.join(product_categories(product), "prod_key", "left")
     return labelled.groupBy("end_day_of_wk", "category_name").agg(
         F.sum("total_sales_qty").alias("total_sales_qty"),
         F.sum("total_sales_amt").alias("total_sales_amt"),
@@ -54,9 +64,7 @@ def category_week_rollup(fact: DataFrame, product: DataFrame) -> DataFrame:
 
 def market_week_rollup(fact: DataFrame, store: DataFrame) -> DataFrame:
     """Weekly totals per store market (the smallest non-null market key of a store key)."""
-    market = (store.where(F.col("store_key").isNotNull())
-              .groupBy("store_key").agg(F.min("market_key").alias("market_key")))
-    labelled = fact.join(market, "store_key", "left")
+    labelled = fact.join(store_markets(store), "store_key", "left")
     return labelled.groupBy("end_day_of_wk", "market_key").agg(
         F.sum("total_sales_amt").alias("total_sales_amt"),
         F.sum("total_sales_cost").alias("total_sales_cost"),

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from shelfline.functions.csv_fields import clean_line, is_blank, split_fields
 from shelfline.functions.dates import stamp_to_date
 from shelfline.functions.paths import object_root
-from shelfline.operators import (audits, documented, feeds, planning, reporting, revisions,
+from shelfline.operators import (audits, demand, documented, feeds, planning, reporting, revisions,
                                  triggers, validation, weekly)
 from shelfline.operators.validation import table_of_file
-from shelfline.plans import corrections, daily, deltas, forecasts, history, loads, merge, publish
+from shelfline.plans import baskets, corrections, daily, deltas, forecasts, history, loads, merge, publish
 from shelfline.session import work_dir
 from shelfline.sources import catalog, csv_files
 from shelfline.sources.fact_store import write_fact_table
@@ -168,6 +168,27 @@ def weekly_demand_forecast(spark: SparkSession, folder: str,
                                             root or work_dir(spark, "demand-forecast"))
 
 
+def price_response(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each product's weekly units respond to its price."""
+    return demand.price_response(weekly_fact(spark, folder))
+
+
+def demand_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which a product's demand at a store moved to a lasting new level."""
+    return demand.demand_breaks(weekly_fact(spark, folder))
+
+
+def basket_cube(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Distinct baskets for every mix of week, market and category, subtotals included.
+
+    The sketches that a new day's sales are added to are written under ``root``.
+    """
+    path = f"{root or work_dir(spark, 'basket-cube')}/sketches"
+    baskets.add_sales(*[read_retail(spark, folder, t) for t in ("sales", "product", "store")],
+                      path, "first")
+    return baskets.basket_cube(spark, path)
+
+
 def fact_from_deltas(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The published weekly fact after taking back rows that it counted several times.
 
