@@ -18,7 +18,7 @@ from shelfline.functions.csv_fields import clean_line, is_blank, split_fields
 from shelfline.functions.dates import stamp_to_date
 from shelfline.functions.paths import object_root
 from shelfline.operators import (audits, demand, documented, feeds, planning, reporting, revisions,
-                                 triggers, validation, weekly)
+                                 substitutes, triggers, validation, weekly)
 from shelfline.operators.validation import table_of_file
 from shelfline.plans import baskets, corrections, daily, deltas, forecasts, history, loads, merge, publish
 from shelfline.session import work_dir
@@ -168,6 +168,11 @@ def weekly_demand_forecast(spark: SparkSession, folder: str,
                                             root or work_dir(spark, "demand-forecast"))
 
 
+def substitute_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten likeliest substitutes of each product, to offer when it is out of stock."""
+    return substitutes.substitute_products(basket_product_pairs(spark, folder))
+
+
 def price_response(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly each product's weekly units respond to its price."""
     return demand.price_response(weekly_fact(spark, folder))
