@@ -21,8 +21,8 @@ from shelfline.operators.weekly import K, merged_lines, week_end_stock, weekly_f
 def out_of_stock_day_ratio(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """Distinct out-of-stock days per week, product and store, and their share of seven.
 
-    Inventory rows dated on a calendar day (a broadcast semi-join against the
-    size-checked calendar) with non-null keys; repeated rows of a day count
+    Inventory rows dated on a calendar day (a semi-join with the calendar)
+    with non-null keys; repeated rows of a day count
     once and a null flag counts as in stock. The single distinct aggregate is
     planned with one shuffle on the weekly key.
     """

@@ -1,7 +1,7 @@
 """Dashboard reports over the weekly fact.
 
-Dimensions (product, store, calendar) are joined with size-checked
-broadcasts, so the fact is never shuffled to be labelled. Rollups aggregate
+While dimensions (product, store, calendar) are small, Spark broadcasts them,
+and the fact is not shuffled to be labelled. Rollups aggregate
 partially before their shuffle, and the weekly top-ten uses a ranked window
 that Spark limits per partition before the exchange.
 """

@@ -1,7 +1,6 @@
 """Weekly sales totals kept up to date from sales lines read as a stream.
 
-Lines are matched to the calendar (a stream-static join against the
-size-checked calendar) and summed per week end, product and store in a
+Lines are matched to the calendar (a stream-static join) and summed per week end, product and store in a
 stateful streaming aggregation. There is no watermark: lines dated in
 long-closed weeks still count, so the state holds one row per weekly key.
 For large states use the RocksDB state store provider
