@@ -43,6 +43,8 @@ CHANGED = 2
 MIN_CHANGED = 6
 #: Passages that are aligned with items at a time.
 ALIGNED = 4096
+#: Index entries that are held against passages at a time.
+ENTRIES = 1 << 21
 K1, B = 1.2, 0.75
 
 
@@ -140,6 +142,22 @@ class ItemIndex:
         answer = np.maximum(0, 1 - cost.min(axis=1) / self.answer[piece])
         return question, answer
 
+    def _covered(self, passage: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Passage, piece of an item, and score, where a passage covers enough of the piece."""
+        n_blocks = -(-len(self.items) // ITEM_BLOCK)
+        at, whose = _expand(self.block_first, word)
+        cell, cells = np.unique(passage[whose] * n_blocks + self.block[at], return_inverse=True)
+        opened = cell[np.bincount(cells, self.block_bound[at], len(cell)) >= 1]
+
+        at, whose = _expand(self.first, word)
+        inside = np.isin(passage[whose] * n_blocks + self.piece[at] // ITEM_BLOCK, opened)
+        at, whose = at[inside], whose[inside]
+        pair, pairs = np.unique(passage[whose] * len(self.items) + self.piece[at],
+                                return_inverse=True)
+        score = np.bincount(pairs, self.share[at], len(pair))
+        hit = np.flatnonzero(score >= self.needed[pair % len(self.items)])
+        return (*np.divmod(pair[hit], len(self.items)), score[hit])
+
     def search(self, block: Block) -> Iterator[tuple[int, int, float, float, float, int]]:
         """Text, item, score, shares of question and answer found, first word of the passage."""
         block = block.lowered()
@@ -162,24 +180,20 @@ class ItemIndex:
         live = bound[passage] >= 1
         passage, word = passage[live], word[live]
 
-        n_blocks = -(-len(self.items) // ITEM_BLOCK)
-        at, whose = _expand(self.block_first, word)
-        cell, cells = np.unique(passage[whose] * n_blocks + self.block[at], return_inverse=True)
-        opened = cell[np.bincount(cells, self.block_bound[at], len(cell)) >= 1]
-
-        at, whose = _expand(self.first, word)
-        inside = np.isin(passage[whose] * n_blocks + self.piece[at] // ITEM_BLOCK, opened)
-        at, whose = at[inside], whose[inside]
-        pair, pairs = np.unique(passage[whose] * len(self.items) + self.piece[at],
-                                return_inverse=True)
-        score = np.bincount(pairs, self.share[at], len(pair))
-        hit = np.flatnonzero(score >= self.needed[pair % len(self.items)])
-        where, piece = np.divmod(pair[hit], len(self.items))
+        if not len(passage):
+            return
+        # Passages are taken some at a time, so memory does not grow with the benchmark.
+        begins = np.flatnonzero(np.diff(passage, prepend=-1))
+        turn = np.cumsum(np.diff(self.first)[word])[begins] // ENTRIES
+        cuts = begins[1:][np.diff(turn) > 0]
+        where, piece, score = (np.concatenate(x) for x in zip(*[
+            self._covered(*some) for some in zip(np.split(passage, cuts), np.split(word, cuts),
+                                                 strict=True)], strict=True))
         row = np.searchsorted(offset, where, "right") - 1
         start = first[row] + (where - offset[row]) * STRIDE
         stop = np.minimum(start + PASSAGE, first[row + 1])
-        shares = np.zeros((len(hit), 2))
-        for i in range(len(hit)):
+        shares = np.zeros((len(where), 2))
+        for i in range(len(where)):
             triples = _triples(hashes[start[i]:stop[i]])
             shares[i] = [np.isin(p, triples).mean() for p in self.parts[piece[i]]]
         number = np.where(self.words[number] == hashes, number, -1)
@@ -191,7 +205,7 @@ class ItemIndex:
             shares[some] = np.maximum(shares[some], np.stack(
                 self._aligned(piece[some], passages), axis=1))
         for i in np.flatnonzero(shares.min(axis=1) >= OVERLAP - 1e-9):
-            yield (int(row[i]), int(self.items[piece[i]]), float(min(score[hit[i]], 1.0)),
+            yield (int(row[i]), int(self.items[piece[i]]), float(min(score[i], 1.0)),
                    float(shares[i, 0]), float(shares[i, 1]), int(start[i] - first[row[i]]))
 
 

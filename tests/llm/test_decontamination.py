@@ -1,8 +1,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from shelfline.llm import decontamination
+from shelfline.llm.tokens import blocks
 
 
 def make():
@@ -73,3 +78,19 @@ def test_finds_items_in_scripts_without_spaces(spark, documents):
 def test_empty_tables(spark, documents):
     assert found(spark, documents, [], [(1, "a b c")]) == set()
     assert found(spark, documents, [(1, "a b c")], []) == set()
+
+
+def test_memory_does_not_grow_with_the_benchmark(monkeypatch):
+    rng = np.random.default_rng(3)
+    text = " ".join(f"w{int(n)}" for n in rng.zipf(1.3, size=40_000) % 3000)
+    words = text.split()
+    items = pa.array([" ".join(words[i:i + 40]) for i in rng.integers(0, 39_000, size=1500)])
+    index = decontamination.ItemIndex(np.arange(1500), items)
+    (block,) = blocks(pa.array([text]))
+    tracemalloc.start()
+    found = list(index.search(block))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {item for _, item, *_ in found} == set(range(1500)) and peak < 400e6
+    monkeypatch.setattr(decontamination, "ENTRIES", 1 << 40)  # all at once
+    assert sorted(index.search(block)) == sorted(found)
