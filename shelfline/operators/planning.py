@@ -64,6 +64,40 @@ def lost_sales_estimate(sales: DataFrame, inventory: DataFrame) -> DataFrame:
                     (F.col("lost_units") * F.col("price")).alias("lost_amt")))
 
 
+def stock_balance(sales: DataFrame, inventory: DataFrame) -> DataFrame:
+    """What changed each store and product's stock from one day to the next.
+
+    Opening stock plus what was received, less what was sold, wasted or went
+    missing, is the closing stock. Receipts and missing stock are not recorded;
+    they are the change that sales and waste leave unexplained. Days whose own
+    or previous closing stock is unknown are left out. Restated stock counts at
+    its greatest, and sales lines that were sent again count once.
+    """
+    key = [*SERIES, "cal_dt"]
+    quantity = lambda c: c.cast("decimal(38,2)")
+    none = F.lit(0)
+    stock = (inventory.dropna(subset=key).groupBy(*key)
+             .agg(F.max("inventory_on_hand_qty").alias("closing_qty"),
+                  F.coalesce(F.max("waste_qty"), none).alias("wasted_qty"))
+             .where(F.col("closing_qty").isNotNull()))
+    before = Window.partitionBy(*SERIES).orderBy("cal_dt")
+    days = (stock.withColumn("opening_qty", F.lag("closing_qty").over(before))
+            .withColumn("_since", F.date_diff("cal_dt", F.lag("cal_dt").over(before)))
+            .where("_since = 1"))
+    sold = (sales.dropna(subset=[*SERIES, "trans_dt"]).distinct()
+            .groupBy(*SERIES, F.col("trans_dt").alias("cal_dt"))
+            .agg(F.sum("sales_qty").alias("sold_qty")))
+    counted = days.join(sold, key, "left").withColumn(
+        "sold_qty", F.coalesce("sold_qty", none))
+    rest = (F.col("closing_qty") - F.col("opening_qty") + F.col("sold_qty")
+            + F.col("wasted_qty"))
+    return counted.select(
+        "cal_dt", *SERIES, *[quantity(c).alias(name) for name, c in {
+            "opening_qty": F.col("opening_qty"), "sold_qty": F.col("sold_qty"),
+            "wasted_qty": F.col("wasted_qty"), "received_qty": F.greatest(rest, none),
+            "missing_qty": F.greatest(-rest, none), "closing_qty": F.col("closing_qty")}.items()])
+
+
 def basket_product_pairs(sales: DataFrame) -> DataFrame:
     """Products bought together, with how much more often than by chance (lift).
 

@@ -45,6 +45,31 @@ FROM day_sales LEFT JOIN usual USING (store_key, prod_key)
 WHERE is_out GROUP BY 1, 2, 3
 """
 
+STOCK_BALANCE_SQL = """
+WITH stock AS (
+  SELECT cal_dt, store_key, prod_key, max(inventory_on_hand_qty) AS closing,
+         coalesce(max(waste_qty), 0) AS wasted
+  FROM retail_inventory
+  WHERE cal_dt IS NOT NULL AND store_key IS NOT NULL AND prod_key IS NOT NULL
+  GROUP BY ALL),
+sold AS (
+  SELECT trans_dt, store_key, prod_key, sum(sales_qty) AS units
+  FROM (SELECT DISTINCT * FROM retail_sales) GROUP BY ALL),
+rest AS (
+  SELECT today.*, earlier.closing AS opening, coalesce(units, 0) AS sold,
+         today.closing - earlier.closing + coalesce(units, 0) + today.wasted AS change
+  FROM stock today
+  JOIN stock earlier ON earlier.store_key = today.store_key
+    AND earlier.prod_key = today.prod_key AND earlier.cal_dt + 1 = today.cal_dt
+  LEFT JOIN sold ON sold.store_key = today.store_key AND sold.prod_key = today.prod_key
+    AND sold.trans_dt = today.cal_dt
+  WHERE today.closing IS NOT NULL AND earlier.closing IS NOT NULL)
+SELECT cal_dt, store_key, prod_key, opening AS opening_qty, sold AS sold_qty,
+       wasted AS wasted_qty, CASE WHEN change > 0 THEN change ELSE 0 END AS received_qty,
+       CASE WHEN change < 0 THEN -change ELSE 0 END AS missing_qty, closing AS closing_qty
+FROM rest
+"""
+
 BASKET_PRODUCT_PAIRS_SQL = """
 WITH held AS (
   SELECT DISTINCT trans_id, prod_key FROM retail_sales

@@ -153,6 +153,12 @@ def lost_sales_estimate(spark: SparkSession, folder: str) -> DataFrame:
                                         read_retail(spark, folder, "inventory"))
 
 
+def stock_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's change in stock: sold, wasted, received, and missing without explanation."""
+    return planning.stock_balance(read_retail(spark, folder, "sales"),
+                                  read_retail(spark, folder, "inventory"))
+
+
 def basket_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Products bought together in one basket, with their lift."""
     return planning.basket_product_pairs(read_retail(spark, folder, "sales"))

@@ -35,6 +35,7 @@ CASES = [
     (reports.stockout_streaks, audits_sql.STOCKOUT_STREAKS_SQL),
     (reports.store_week_sell_through, planning_sql.STORE_WEEK_SELL_THROUGH_SQL),
     (reports.lost_sales_estimate, planning_sql.LOST_SALES_ESTIMATE_SQL),
+    (reports.stock_balance, planning_sql.STOCK_BALANCE_SQL),
     (reports.basket_product_pairs, planning_sql.BASKET_PRODUCT_PAIRS_SQL),
 ]
 
