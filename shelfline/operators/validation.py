@@ -74,7 +74,9 @@ def check_file_lines(lines: DataFrame, table: str) -> DataFrame:
 
     ``reason`` is null for good lines; good headers are left out.
     """
-    own = lines.where(table_of_file("file_url") == table)
+    # The plain text test reaches the scan, where it skips groups of other tables' lines.
+    own = lines.where(F.col("file_url").contains(f"/{table}_")
+                      & (table_of_file("file_url") == table))
     header = F.lower(F.regexp_replace(clean_line(F.col("line")), "^\ufeff", ""))
     expected = ",".join(schemas.column_names(table))
     reason = F.when(F.col("line_no") == 1, F.when(header != expected, F.lit("header"))) \

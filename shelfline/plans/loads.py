@@ -9,6 +9,8 @@ text, plus line counts per file.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,16 +75,21 @@ def validate_feed(spark: SparkSession, lines: DataFrame, out_root: str) -> dict[
     ``quarantine`` (file_url, line_no, reason, line) and ``file_counts``
     (file_url, good_lines, bad_lines).
     """
-    result = {}
-    checked = None
-    for table in schemas.TABLES:
-        columns = schemas.column_names(table)
+    def check(table: str) -> None:
         fits = F.col("reason").isNull()
         (check_file_lines(lines, table)
          .select("file_url", "line_no", F.when(~fits, F.col("line")).alias("line"), "reason",
-                 *columns, fits.alias("fits"))
+                 *schemas.column_names(table), fits.alias("fits"))
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("fits").parquet(f"{out_root}/{table}"))
+
+    # Small tables are checked while the large ones still run.
+    with ThreadPoolExecutor(len(schemas.TABLES)) as pool:
+        list(pool.map(check, schemas.TABLES))
+    result = {}
+    checked = None
+    for table in schemas.TABLES:
+        columns = schemas.column_names(table)
         stored = validated_lines(spark, out_root, table)
         result[table] = stored.where("fits").select(*columns)
         part = stored.select("file_url", "line_no", "reason", "line", "fits")
