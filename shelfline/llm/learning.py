@@ -7,25 +7,47 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.llm.storage import saved
+
+#: Most bytes of text in a labelled sample.
+SAMPLE_BYTES = 1 << 27
+
 
 def fold(doc_id: str, folds: int) -> Column:
     """A document's fold: the CRC-32 of its id as text, modulo the number of folds."""
     return F.crc32(F.col(doc_id).cast("string")) % folds
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> pa.Table:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
+                    max_bytes: int = SAMPLE_BYTES) -> pa.Table:
     """``text``, ``label`` and ``weight`` of up to ``per_class`` documents of each class.
 
     Only this bounded sample reaches the driver. Documents are chosen by a hash
     of their id; ``weight`` is how many documents of its class one stands for.
+    Where the texts come to more than ``max_bytes``, every class gives fewer, but
+    at least one; a text over a 32nd of that is passed over.
     """
-    known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label"))
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.withColumn("rank", rank).where(F.col("rank") <= per_class).drop("rank")
-    sizes = known.groupBy("label").agg(F.count("*").alias("n"))
-    rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .join(F.broadcast(chosen), "doc_id").join(F.broadcast(sizes), "label")
-            .select("doc_id", "text", "label", "n").toArrow().sort_by("doc_id"))
+    known = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+             .select("doc_id", F.col(label).alias("label")))
+    sizes = saved(known.groupBy("label").agg(
+        F.count("*").alias("n"), F.approx_count_distinct("doc_id").alias("ids")), "class-sizes")
+    # Hashes are spread evenly: the lowest ones hold all wanted documents and about as many more.
+    place = F.xxhash64("doc_id")
+    share = F.least(F.lit(1.0), F.lit(2.0 * per_class + 100) / F.col("ids"))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(place, "doc_id"))
+    chosen = saved(known.join(sizes, "label")
+                   .where(place.cast("double") <= share * 2.0 ** 64 - 2.0 ** 63)
+                   .select("doc_id", "label", "n", rank.alias("rank"))
+                   .where(F.col("rank") <= per_class), "chosen-documents")
+    own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = saved(own.where(F.octet_length("text") <= max_bytes // 32).join(chosen, "doc_id"),
+                  "chosen-texts")
+    so_far = F.sum("bytes").over(Window.orderBy("rank"))
+    last = (texts.groupBy("rank").agg(F.sum(F.octet_length("text")).alias("bytes"))
+            .select("rank", so_far.alias("bytes")).where(F.col("bytes") <= max_bytes)
+            .agg(F.coalesce(F.max("rank"), F.lit(1))).first()[0])
+    rows = (texts.where(F.col("rank") <= last).select("doc_id", "text", "label", "n")
+            .toArrow().sort_by("doc_id"))
     n = rows["n"].to_numpy().astype(float)
     taken = {k["values"].as_py(): k["counts"].as_py() for k in rows["label"].value_counts()}
     weight = n / np.array([taken[v] for v in rows["label"].to_pylist()] or [1.0] * len(n))

@@ -24,6 +24,8 @@ from shelfline.llm.learning import calibration, labelled_sample, sigmoid
 from shelfline.llm.tokens import Block, blocks, mix
 
 FEATURES = 1 << 15
+#: Texts whose features are looked up at a time.
+TEXTS = 1 << 10
 #: Most labelled documents of each class that the model is fitted on.
 PER_CLASS = 2500
 ROUNDS = 20
@@ -95,7 +97,7 @@ class QualityModel:
     """Weights on indicators; ``score`` is the probability that a text is good."""
 
     def __init__(self, texts: pa.Array, label: np.ndarray, weight: np.ndarray) -> None:
-        found = [np.flatnonzero(x) for b in blocks(texts) for x in indicators(b)]
+        found = [np.flatnonzero(x) for b in blocks(texts, most=TEXTS) for x in indicators(b)]
         label = np.asarray(label, float)
         if not len(label) or label.min() == label.max():  # nothing to tell apart
             self.ratio, self.weights = np.zeros(FEATURES), np.zeros(FEATURES)
@@ -112,10 +114,10 @@ class QualityModel:
         self.scale = calibration(margin, label, np.asarray(weight, float))
 
     def score(self, block: Block) -> np.ndarray:
-        found = indicators(block).astype(np.float32)
-        norm = np.sqrt(found @ (self.ratio ** 2).astype(np.float32))
-        margin = found @ (self.ratio * self.weights).astype(np.float32) / np.maximum(norm, 1e-6)
-        return sigmoid(self.scale[0] * margin.astype(float) + self.scale[1])
+        text, feature = np.divmod(np.flatnonzero(indicators(block)), FEATURES)
+        add = lambda values: np.bincount(text, values[feature], len(block))
+        margin = add(self.ratio * self.weights) / np.maximum(np.sqrt(add(self.ratio ** 2)), 1e-6)
+        return sigmoid(self.scale[0] * margin + self.scale[1])
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> QualityModel:
@@ -129,7 +131,7 @@ def score_blocks(model):
     """Score Arrow batches of ``doc_id, text`` with any model that scores blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], most=TEXTS):
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(block.first_row, len(block)),
                      pa.array(model.score(block), pa.float64())], names=["doc_id", "score"])

@@ -3,7 +3,8 @@
 A text is treated as its UTF-8 bytes. All texts of a block lie end to end in
 one byte array, so finding words and hashing them costs a few array passes for
 the whole block instead of a Python call per word. Blocks are cut between
-texts, at about ``BLOCK_BYTES``; a longer text is a block of its own.
+texts, at about ``BLOCK_BYTES`` or ``BLOCK_TEXTS`` texts; a longer text is a
+block of its own.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+BLOCK_TEXTS = 1 << 14
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -128,7 +130,7 @@ class Block:
         return begin, np.flatnonzero(inside & ~after) + 1, np.searchsorted(begin, self.bounds)
 
 
-def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES, most: int = BLOCK_TEXTS) -> Iterator[Block]:
     """The texts of an Arrow string column in blocks; a null counts as an empty text."""
     if texts.null_count:
         texts = texts.fill_null("")
@@ -142,6 +144,7 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
     row = 0
     while row < n:
         stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
+        stop = min(stop, row + most)
         yield Block(data[bounds[row]:bounds[stop]], bounds[row:stop + 1] - bounds[row], row)
         row = stop
 

@@ -14,12 +14,14 @@ and the worst and some random ones of each clean document as counter-examples.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfline.llm.learning import calibration, labelled_sample, sigmoid
-from shelfline.llm.tokens import ALPHANUMERIC, Block, blocks
+from shelfline.llm.tokens import ALPHANUMERIC, BLOCK_BYTES, Block, blocks
 
 WINDOW = 16
 STRIDE = 8
@@ -40,6 +42,22 @@ def _gate(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
+def _parts(block: Block) -> Iterator[Block]:
+    """One text in overlapping parts of about ``BLOCK_BYTES`` that together have its windows."""
+    start, size = 0, BLOCK_BYTES
+    while len(block.data) - start > size:
+        data = block.data[start:start + size]
+        begin, end, _ = Block(data, np.array([0, size])).words(ALPHANUMERIC)
+        windows = (len(begin) - 1 - WINDOW) // STRIDE + 1  # without the last word, which may be cut
+        if windows < 1:
+            size *= 2
+            continue
+        stop = end[(windows - 1) * STRIDE + WINDOW - 1]
+        yield Block(data[:stop], np.array([0, stop]))
+        start, size = start + begin[windows * STRIDE], BLOCK_BYTES
+    yield Block(block.data[start:], np.array([0, len(block.data) - start]))
+
+
 class _Words:
     """The distinct words of a block, with their character n-grams, and its windows."""
 
@@ -231,10 +249,12 @@ class ToxicityModel:
 
     def score(self, block: Block) -> np.ndarray:
         """Probability that each text is toxic, from its worst window."""
-        words = _Words(block)
-        margin = self._read(self._inputs(words), words.windows)[0]
-        return sigmoid(self.scale[0] * np.maximum.reduceat(margin, words.window_first).astype(float)
-                       + self.scale[1])
+        worst = np.full(len(block), -np.inf)
+        for part in _parts(block) if len(block) == 1 else [block]:
+            words = _Words(part)
+            margin = self._read(self._inputs(words), words.windows)[0]
+            worst = np.maximum(worst, np.maximum.reduceat(margin, words.window_first))
+        return sigmoid(self.scale[0] * worst + self.scale[1])
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
