@@ -16,18 +16,22 @@ enough that its two weightiest words may be among the changed ones.
 Scripts without spaces between words, such as Chinese, Japanese and Thai, go by
 character: each counts as a word.
 
-The index has a size limit; larger benchmarks are searched in several parts.
+The index has a size limit; larger benchmarks are searched in several parts. How
+rare a word is and how long items are is counted over the whole benchmark, so the
+number of parts changes no result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.storage import saved
 from shelfline.llm.tokens import Block, blocks, mix
 
 #: Passages start every ``STRIDE`` words. Longer items are covered in pieces of a stride.
@@ -63,25 +67,39 @@ def _triples(word: np.ndarray) -> np.ndarray:
                                                         + mix(word[2:]))))
 
 
+def _pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Row and word hashes of each piece of the items; those over a stride have several."""
+    for block in blocks(texts):
+        block = block.lowered()
+        begin, end, first = block.terms()
+        hashes = block.span_hashes(begin, end)
+        for d in range(len(block)):
+            own = hashes[first[d]:first[d + 1]]
+            for piece in np.array_split(own, -(-len(own) // STRIDE)) if len(own) else ():
+                yield block.first_row + d, piece
+
+
+class WordCounts(NamedTuple):
+    """The whole benchmark's pieces and their mean length, and how many hold each indexed word."""
+
+    pieces: int
+    mean_size: float
+    held: np.ndarray
+
+
 class ItemIndex:
     """Postings of the items' pieces, with upper bounds per word and per block of pieces."""
 
-    def __init__(self, ids: np.ndarray, texts: pa.Array) -> None:
+    def __init__(self, ids: np.ndarray, texts: pa.Array, counts: WordCounts | None = None) -> None:
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
         item, words, answers = [], [], []
-        for block in blocks(texts):
-            block = block.lowered()
-            begin, end, first = block.terms()
-            hashes = block.span_hashes(begin, end)
-            for d in range(len(block)):
-                own = hashes[first[d]:first[d + 1]]
-                for piece in np.array_split(own, -(-len(own) // STRIDE)) if len(own) else ():
-                    answer = max(3, int(len(piece) * ANSWER_SHARE))
-                    item.append(ids[block.first_row + d])
-                    words.append(piece)
-                    answers.append(answer)
-                    self.parts.append((_triples(piece[:-answer] if len(piece) >= answer + 3 else piece),
-                                       _triples(piece[-answer:])))
+        for row, piece in _pieces(texts):
+            answer = max(3, int(len(piece) * ANSWER_SHARE))
+            item.append(ids[row])
+            words.append(piece)
+            answers.append(answer)
+            self.parts.append((_triples(piece[:-answer] if len(piece) >= answer + 3 else piece),
+                               _triples(piece[-answer:])))
         self.items = np.array(item, np.int64)
         n = len(words)
         sizes = np.array([len(w) for w in words], float)
@@ -94,10 +112,10 @@ class ItemIndex:
         pairs, times = np.unique(word * max(n, 1) + piece, return_counts=True)
         word, self.piece = pairs // max(n, 1), pairs % max(n, 1)
         self.first = np.searchsorted(word, np.arange(len(self.words) + 1))
-        held = np.diff(self.first)
-        rarity = np.log(1 + (n - held + 0.5) / (held + 0.5))[word]
+        counts = counts or WordCounts(n, sizes.mean() if n else 1.0, np.diff(self.first))
+        rarity = np.log(1 + (counts.pieces - counts.held + 0.5) / (counts.held + 0.5))[word]
         weight = rarity * times * (K1 + 1) / (
-            times + K1 * (1 - B + B * sizes[self.piece] / max(sizes.mean(), 1) if n else 1))
+            times + K1 * (1 - B + B * sizes[self.piece] / max(counts.mean_size, 1)))
         total = np.bincount(self.piece, weight, n)
         self.share = weight / total[self.piece]
         # What a passage must cover, and each word's part of that.
@@ -209,6 +227,36 @@ class ItemIndex:
                    float(shares[i, 0]), float(shares[i, 1]), int(start[i] - first[row[i]]))
 
 
+def _words_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each piece's distinct words, and its size in a row without a word."""
+    for batch in batches:
+        part = batch["part"].to_numpy()
+        for row, piece in _pieces(batch["text"]):
+            word = np.unique(piece).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(word) + 1, part[row])),
+                 pa.concat_arrays([pa.array(word), pa.nulls(1, pa.int64())]),
+                 pa.array(np.append(np.zeros(len(word), np.int64), len(piece)))],
+                names=["part", "word", "size"])
+
+
+def _part_counts(items: DataFrame) -> Callable[[int], WordCounts]:
+    """Word counts of the whole benchmark, for the words of any of its parts."""
+    own = saved(items.mapInArrow(_words_of_parts, "part long, word long, size long")
+                .groupBy("part", "word").agg(F.count("*").alias("n"), F.sum("size").alias("size")),
+                "benchmark-words")
+    pieces, size = own.where("word is null").agg(F.sum("n"), F.sum("size")).first()
+    words = own.where("word is not null")
+    held = saved(words.select("part", "word").join(
+        words.groupBy("word").agg(F.sum("n").alias("held")), "word"), "benchmark-word-counts")
+
+    def of_part(part: int) -> WordCounts:
+        found = held.where(F.col("part") == part).select("word", "held").toArrow()
+        order = np.argsort(found["word"].to_numpy().view(np.uint64))
+        return WordCounts(pieces or 0, (size or 0) / (pieces or 1), found["held"].to_numpy()[order])
+    return of_part
+
+
 def leaks(docs: DataFrame, items: DataFrame, max_items: int = MAX_ITEMS) -> DataFrame:
     """Benchmark items found in texts: one row per ``doc_id`` and ``item_id``.
 
@@ -241,11 +289,13 @@ def leaks(docs: DataFrame, items: DataFrame, max_items: int = MAX_ITEMS) -> Data
     items = items.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("long"), "text")
     parts = max(1, -(-items.count() // max_items))
+    # Bounded by max_items on average; the hash deals them out evenly.
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).cast("long"))
+    counts = _part_counts(items) if parts > 1 else lambda part: None  # one part counts its own
     found = None
     for part in range(parts):
-        # Bounded by max_items on average; the hash deals them out evenly.
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        index = ItemIndex(own["item_id"].to_numpy(), own["text"].combine_chunks())
+        own = items.where(F.col("part") == part).toArrow()
+        index = ItemIndex(own["item_id"].to_numpy(), own["text"].combine_chunks(), counts(part))
         here = docs.mapInArrow(search(index), ", ".join(
             f"{n} {'double' if t == pa.float64() else 'long'}" for n, t in kinds))
         found = here if found is None else found.unionByName(here)

@@ -7,7 +7,8 @@ are told apart by their counts in all training texts.
 
 Training is Baum-Welch: every partition adds up how often it expects each state
 change and each class from each state, and the sums over all partitions are the
-next model. It starts from a bounded sample; the last rounds read all texts.
+next model. A bounded sample gives the first model; rounds over all texts follow
+until their likelihood settles.
 
 Texts of a block are cut into stretches of ``STRETCH`` words that are worked on
 together. A stretch is the product of its words' state changes, and the products
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.documents import one_per_id
+from shelfline.llm.learning import labelled_sample
 from shelfline.llm.storage import saved
 from shelfline.llm.tokens import Block, blocks
 
@@ -35,10 +38,11 @@ SHAPES = 16
 #: Counts of this many most frequent words travel with the model; other words are joined.
 FREQUENT = 32_000
 STRETCH = 64
-#: Documents of the sample that training starts from, and rounds on it and on all texts.
+#: Documents of the sample that training starts from, and rounds on it.
 SAMPLE_DOCS = 400
 SAMPLE_ROUNDS = 15
-FULL_ROUNDS = 2
+#: Rounds over all texts end when one adds less than this share to the log-likelihood.
+SETTLED = 2e-3
 END = -1
 TINY = 1e-300
 
@@ -91,7 +95,14 @@ class Vocabulary:
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = (counts.orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow())
+    # How often the last of the frequent words appears at least; there are few levels.
+    level = F.floor(F.log2("n") * 8)
+    least, held = 0, 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        least, held = row["level"], held + row["count"]
+        if held >= FREQUENT:
+            break
+    top = (counts.where(level >= least).orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow())
     token, n = top["token"].to_numpy(), top["n"].to_numpy()
     own = np.where(np.arange(len(token)) < OWN_CLASS, np.arange(len(token)), -1)
     mass = np.ones(SHAPES)  # one unseen word for each shape
@@ -168,8 +179,12 @@ class _Stretches:
         return log, before
 
     def expected(self) -> np.ndarray:
-        """Expected starts, state changes and classes per state, added over the block."""
-        _, before = self.forward()
+        """Expected starts, state changes and classes per state, added over the block.
+
+        ``likelihood`` then holds the natural log-likelihood of the block.
+        """
+        log, before = self.forward()
+        self.likelihood = log.sum()
         n = len(self.per_text)
         state, after = np.ones((n, STATES)), np.ones((len(self.scale), STATES))
         for i in range(int(self.per_text.max(initial=0)) - 1, -1, -1):
@@ -210,35 +225,48 @@ class _Stretches:
         return np.concatenate([start, change, give])
 
 
-def _block_counts(model: Model, vocabulary: Vocabulary, block: Block) -> np.ndarray:
+def _block_counts(model: Model, vocabulary: Vocabulary, block: Block) -> tuple[np.ndarray, float]:
     token, shape, first = _tokens(block)
-    return _Stretches(model, vocabulary.look_up(token, shape)[0], first).expected()
+    stretches = _Stretches(model, vocabulary.look_up(token, shape)[0], first)
+    return stretches.expected(), stretches.likelihood
+
+
+def _full_round(docs: DataFrame, model: Model, vocabulary: Vocabulary) -> tuple[np.ndarray, float]:
+    """Expected counts and log-likelihood of all texts under a model."""
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((1 + STATES + OWN_CLASS + SHAPES, STATES))
+        likelihood = 0.0
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                counts, log = _block_counts(model, vocabulary, block)
+                total += counts
+                likelihood += log
+        values = np.append(total.ravel(), likelihood)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(values.size)), pa.array(values)],
+                                         names=["cell", "value"])
+    sums = (docs.select("text").mapInArrow(expect, "cell long, value double").groupBy("cell")
+            .agg(F.sum("value").alias("value")).toArrow().sort_by("cell"))["value"].to_numpy()
+    return sums[:-1].reshape(-1, STATES), float(sums[-1]) if len(sums) else 0.0
 
 
 def _train(docs: DataFrame, vocabulary: Vocabulary) -> Model:
-    sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS).select("text")
-    texts = list(blocks(sample.toArrow()["text"].combine_chunks()))
+    sample = labelled_sample(docs, docs.select("doc_id", F.lit(0).alias("all")), "all", SAMPLE_DOCS)
+    texts = list(blocks(sample["text"].combine_chunks()))
     model = Model()
     for _ in range(SAMPLE_ROUNDS if texts else 0):
-        model = Model.from_counts(sum(_block_counts(model, vocabulary, b) for b in texts))
-
-    for _ in range(FULL_ROUNDS if texts else 0):
-        def expect(batches: Iterator[pa.RecordBatch], model: Model = model):
-            total = None
-            for batch in batches:
-                for block in blocks(batch["text"]):
-                    counts = _block_counts(model, vocabulary, block)
-                    total = counts if total is None else total + counts
-            if total is not None:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(total.size)), pa.array(total.ravel())],
-                    names=["cell", "value"])
-        sums = (docs.mapInArrow(expect, "cell long, value double").groupBy("cell")
-                .agg(F.sum("value").alias("value")).toArrow().sort_by("cell"))
-        model = Model.from_counts(sums["value"].to_numpy().reshape(-1, STATES))
+        model = Model.from_counts(sum(_block_counts(model, vocabulary, b)[0] for b in texts))
+    likelihood, settled = -np.inf, not vocabulary.total
+    while not settled:
+        counts, reached = _full_round(docs, model, vocabulary)
+        settled = reached - likelihood < SETTLED * abs(reached)
+        model, likelihood = Model.from_counts(counts), reached
     return model
 
 
+def _per_text(text: np.ndarray, n_texts: int, values: np.ndarray) -> np.ndarray:
+    return np.bincount(text, values, n_texts)
+
+
 def _score(model: Model, vocabulary: Vocabulary):
     names = ["doc_id", "n_tokens", "n_known", "count_log", "score", "tokens", "times"]
 
@@ -248,7 +276,7 @@ def _score(model: Model, vocabulary: Vocabulary):
                 token, shape, first = _tokens(block)
                 classes, count, own = vocabulary.look_up(token, shape)
                 text = np.repeat(np.arange(len(block)), np.diff(first))
-                add = lambda values: np.bincount(text, values, len(block))  # noqa: B023
+                add = partial(_per_text, text, len(block))
                 log_count = np.log10(np.maximum(count, 0) + 1.0)
                 score = _Stretches(model, classes, first).forward()[0] / np.log(10)
                 score += add(np.where(own, 0, log_count - np.log10(vocabulary.shape_mass)[shape]))

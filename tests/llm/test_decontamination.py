@@ -47,6 +47,15 @@ def test_finds_planted_items_and_nothing_else(spark, documents):
     assert found(spark, documents, items, docs, max_items=20) == planted
 
 
+def test_number_of_parts_changes_no_score(spark, documents):
+    items, docs, planted = make()
+    table = spark.createDataFrame(items, "item_id long, text string")
+    whole, parted = ({(r.doc_id, r.item_id): [round(x, 9) for x in r[2:]] for r in
+                      decontamination.leaks(documents(docs), table, max_items=n).collect()}
+                     for n in (1000, 7))
+    assert whole == parted and set(whole) == planted
+
+
 def test_finds_items_with_words_changed(spark, documents):
     rng = random.Random(6)
     words = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(rng.choice([2, 6])))

@@ -68,3 +68,22 @@ def test_stretches_follow_the_plain_forward_recursion():
                         * (model.give[classes[i]] * back[i - low])[None])
                 counts[1:1 + markov.STATES] += pair / pair.sum()
     assert np.allclose(stretches.expected()[:len(counts)], counts)
+
+
+def test_training_goes_on_until_the_likelihood_settles(documents, monkeypatch):
+    # Two kinds of texts, so that there are hidden states to find.
+    rows = [(i, " ".join(("a b c" if i % 2 else "x y z").split()[(i + k) % 3] for k in range(30)))
+            for i in range(60)]
+    reached, full_round = [], markov._full_round
+
+    def recorded(*given):
+        counts, likelihood = full_round(*given)
+        reached.append(likelihood)
+        return counts, likelihood
+
+    monkeypatch.setattr(markov, "_full_round", recorded)
+    monkeypatch.setattr(markov, "SAMPLE_ROUNDS", 1)
+    markov.likelihoods(documents(rows), documents(rows))
+    gains = [(b - a) / abs(b) for a, b in zip(reached, reached[1:], strict=False)]
+    assert len(gains) > 1 and gains[-1] < markov.SETTLED
+    assert all(g >= markov.SETTLED for g in gains[:-1])
