@@ -63,14 +63,18 @@ def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [_tokens(b)[:2] for b in blocks(batch["text"])]
+        found = []
+        for block in blocks(batch["text"]):
+            token, shape, _ = _tokens(block)
+            token, at, n = np.unique(token, return_index=True, return_counts=True)
+            found.append((token, shape[at], n))
         if not found:
             continue
-        token, at, n = np.unique(np.concatenate([t for t, _ in found]), return_index=True,
-                                 return_counts=True)
+        token, shape, n = (np.concatenate(x) for x in zip(*found, strict=True))
+        token, at, number = np.unique(token, return_index=True, return_inverse=True)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(token), pa.array(np.concatenate([s for _, s in found])[at]), pa.array(n)],
-            names=["token", "shape", "n"])
+            [pa.array(token), pa.array(shape[at]),
+             pa.array(np.bincount(number, n).astype(np.int64))], names=["token", "shape", "n"])
 
 
 @dataclass
