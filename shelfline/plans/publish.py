@@ -75,6 +75,12 @@ def snapshot_export(spark: SparkSession, tables: dict[str, DataFrame], landing_r
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def stored_fact(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> DataFrame:
+    """The weekly fact, computed once and kept at ``path`` for the run dates taken from it."""
+    weekly_fact(tables["sales"], tables["inventory"], tables["calendar"]).write.parquet(path)
+    return spark.read.schema(schemas.struct_type(schemas.WEEKLY_FACT_DDL)).parquet(path)
+
+
 def weekly_fact_as_of(spark: SparkSession, tables: dict[str, DataFrame], run_date: dt.date,
                       checkpoint_path: str) -> DataFrame:
     """The fact as it stood on the run date, proven against the tables cut at that date.

@@ -483,10 +483,10 @@ def parquet_snapshot_write(spark: SparkSession, folder: str, root: str | None =
     r1, r2 = run_dates or (last - dt.timedelta(days=28), last)
     out = root or work_dir(spark, "published")
     tables = read_all_retail(spark, folder)
+    fact = publish.stored_fact(spark, publish.cut_tables(tables, max(r1, r2)),
+                               work_dir(spark, "full-fact"))
     for r in (r1, r2, r1):
-        cut = publish.cut_tables(tables, r)
-        publish.write_fact_partition(
-            weekly.weekly_fact(cut["sales"], cut["inventory"], cut["calendar"]), out, r, num_files)
+        publish.write_fact_partition(publish.as_of(fact, "end_day_of_wk", r), out, r, num_files)
     return publish.read_published_facts(spark, out)
 
 
