@@ -3,19 +3,19 @@
 Plan (one pass over sales):
 
 1. ``match_lines`` joins each sales line to its calendar day (Spark broadcasts the
-   calendar while it is small) and to the same-day inventory row(s) with a
-   join on (prod_key, store_key, date). Inner joins drop lines outside
-   the calendar or without same-day stock; repeated rows repeat matches.
+   calendar while it is small) and to the same-day inventory row(s). Inner
+   joins drop lines outside the calendar or without same-day stock; repeated
+   rows repeat matches.
+   Both sides meet by K, so that their one shuffle also serves the totals.
 2. ``merged_lines`` adds the per-line flags. Flags compare each line with the
    day's stock, so lines are never pre-aggregated by day before this step.
 3. ``weekly_totals`` is a single ``groupBy(K).agg`` for all additive metrics,
-   planned as partial (map-side) plus final aggregation, so a hot product is
-   collapsed before the shuffle.
+   computed where the lines already are.
 4. ``week_end_stock`` keeps inventory rows dated on a week-end Saturday
    (a semi-join with the calendar's Saturdays) and picks one row
    per key with ``max(struct(on_hand, on_order))``.
-5. The totals and the closing stock are both hash-partitioned on K by their
-   aggregations, so the final join on K adds no further shuffle.
+5. The totals and the closing stock are both hash-partitioned on K, so the
+   final join on K adds no further shuffle.
 """
 
 from __future__ import annotations
@@ -56,21 +56,28 @@ def calendar_days(calendar: DataFrame) -> DataFrame:
 
 
 def inventory_days(inventory: DataFrame) -> DataFrame:
-    """Inventory rows keyed by (prod_key, store_key, trans_dt)."""
+    """Inventory rows keyed by their week, product and store, with their day as ``stock_dt``."""
     return inventory.select(
-        "prod_key", "store_key", F.col("cal_dt").alias("trans_dt"),
+        week_end_date("cal_dt").alias("end_day_of_wk"), "prod_key", "store_key",
+        F.col("cal_dt").alias("stock_dt"),
         "inventory_on_hand_qty", "inventory_on_order_qty", "out_of_stock_flg")
 
 
 def match_lines(sales: DataFrame, inventory: DataFrame, calendar: DataFrame,
                 extra_sales_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Sales lines joined to their calendar day and same-day inventory rows."""
+    """Sales lines with their week end, joined to their calendar day and same-day inventory rows.
+
+    Lines meet the few stock rows of their week, and the day is compared there:
+    a shuffle by day would have to be followed by another one for weekly totals.
+    Inventory is never broadcast, as it is many times larger in memory than stored.
+    """
     lines = sales.select(
         *extra_sales_columns, "prod_key", "store_key", "trans_dt",
         "sales_qty", "sales_price", "sales_amt", "sales_cost")
-    days = calendar_days(calendar)
-    return (lines.join(days, "trans_dt", "inner")
-            .join(inventory_days(inventory), ["prod_key", "store_key", "trans_dt"], "inner"))
+    lines = lines.join(calendar_days(calendar), "trans_dt", "inner")
+    return (lines.withColumn("end_day_of_wk", week_end_date("trans_dt"))
+            .join(inventory_days(inventory).hint("merge"), K, "inner")
+            .where(F.date_diff("trans_dt", "stock_dt") == 0).drop("stock_dt"))
 
 
 def low_stock_flag(on_hand: Column, qty: Column) -> Column:
@@ -86,7 +93,6 @@ def amount_when(flag: Column, amount: Column) -> Column:
 def with_line_flags(matched: DataFrame) -> DataFrame:
     low = low_stock_flag(F.col("inventory_on_hand_qty"), F.col("sales_qty"))
     return (matched
-            .withColumn("end_day_of_wk", week_end_date("trans_dt"))
             .withColumn("low_stock_flg", low)
             .withColumn("low_stock_amt", amount_when(F.col("low_stock_flg"), F.col("sales_amt")))
             .withColumn("no_stock_amt", amount_when(F.col("out_of_stock_flg"), F.col("sales_amt")))
@@ -193,7 +199,6 @@ def weekly_transaction_counts(sales: DataFrame, inventory: DataFrame,
                               calendar: DataFrame) -> DataFrame:
     """Matched lines and distinct baskets per week, product and store."""
     matched = match_lines(sales, inventory, calendar, extra_sales_columns=("trans_id",))
-    return (matched.withColumn("end_day_of_wk", week_end_date("trans_dt"))
-            .groupBy(*K)
+    return (matched.groupBy(*K)
             .agg(F.count(F.lit(1)).alias("line_count"),
                  F.count_distinct("trans_id").alias("basket_count")))
