@@ -58,8 +58,7 @@ def fact_revisions(sales: DataFrame, inventory: DataFrame, calendar: DataFrame,
 def touched_keys(new_lines: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """Weekly keys that new sales lines can change: those of lines that match stock."""
     matched = match_lines(new_lines, inventory, calendar)
-    return matched.select(week_end_date("trans_dt").alias("end_day_of_wk"),
-                          "prod_key", "store_key").distinct()
+    return matched.select(*K).distinct()
 
 
 def lines_of_keys(sales: DataFrame, keys: DataFrame) -> DataFrame:
