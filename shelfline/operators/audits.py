@@ -1,7 +1,7 @@
 """Data-quality audits of the sales and inventory feeds.
 
-Every audit is distributed: duplicates are counted with partial aggregation
-(so one heavily repeated row collapses map-side), and per-series work
+Every audit is distributed: repeated sales lines are counted with partial
+aggregation (so one heavily repeated line collapses map-side), and per-series work
 (gaps, streaks) runs in windows partitioned by store and product after
 de-duplicating to one row per day, so a partition never holds more rows than
 the series has days.
@@ -61,14 +61,18 @@ def dropped_sales_audit(sales: DataFrame, inventory: DataFrame,
 def inventory_duplicate_keys(inventory: DataFrame) -> DataFrame:
     """Inventory keys (day, store, product) held by two or more rows.
 
-    Rows are first counted per distinct full row, then per key, so a key with
-    very many copies is combined map-side instead of in one task.
+    Nearly every key is held once, so rows are sorted, which needs little
+    memory, instead of counted in a table of all keys; equal rows stand side by
+    side and only the repeated ones are aggregated.
     """
     key = ["cal_dt", "store_key", "prod_key"]
-    per_row = inventory.groupBy(*column_names("inventory")).agg(F.count(F.lit(1)).alias("n"))
-    return (per_row.groupBy(*key)
-            .agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
-            .where(F.col("row_count") >= 2)
+    rest = [c for c in column_names("inventory") if c not in key]
+    sorted_rows = Window.partitionBy(*key).orderBy(*rest)
+    numbered = inventory.select(*key, F.row_number().over(sorted_rows).alias("n"),
+                                F.dense_rank().over(sorted_rows).alias("n_distinct"))
+    return (numbered.where("n > 1").groupBy(*key)
+            .agg(F.max("n").cast("bigint").alias("row_count"),
+                 F.max("n_distinct").cast("bigint").alias("distinct_rows"))
             .withColumn("conflicting", F.col("distinct_rows") > 1))
 
 
