@@ -60,7 +60,7 @@ def partition_path(root: str, name: str, run_date: dt.date) -> str:
 
 
 def snapshot_export(spark: SparkSession, tables: dict[str, DataFrame], landing_root: str,
-                    run_date: dt.date) -> DataFrame:
+                    run_date: dt.date, compression: str = "none") -> DataFrame:
     """Write ``{table}_{yyyyMMdd}.csv`` for the five tables as of the run date.
 
     Rows written are counted while writing (an observed metric), without a
@@ -70,7 +70,8 @@ def snapshot_export(spark: SparkSession, tables: dict[str, DataFrame], landing_r
     for name, df in cut_tables(tables, run_date).items():
         observed = Observation(f"export_{name}")
         rows = schemas.conform(df, name).observe(observed, F.count(F.lit(1)).alias("rows"))
-        write_csv_snapshot(rows, f"{landing_root.rstrip('/')}/{name}_{stamp(run_date)}.csv")
+        write_csv_snapshot(rows, f"{landing_root.rstrip('/')}/{name}_{stamp(run_date)}.csv",
+                           compression=compression)
         counts.append((name, int(observed.get["rows"])))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

@@ -28,14 +28,16 @@ CSV_OPTIONS = {
 EMPTY = "\u0001"
 
 
-def write_csv_snapshot(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv_snapshot(df: DataFrame, path: str, single_file: bool = False,
+                       compression: str = "none") -> None:
     """Write ``df`` as a header CSV snapshot at ``path``, replacing what was there.
 
     The snapshot is a folder of part files written in parallel; ``single_file``
-    coalesces to one writer, for small tables only.
+    coalesces to one writer, for small tables only. Spark's readers take
+    ``compression`` (such as ``gzip``) from the part files' names.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path, compression=compression)
 
 
 def read_typed_csv(spark: SparkSession, path: str, table: str,

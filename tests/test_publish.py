@@ -6,6 +6,7 @@ from helpers import data_dir, normalise
 from pyspark.sql import functions as F
 
 from shelfline import reports, schemas
+from shelfline.operators import weekly
 from shelfline.operators.weekly import weekly_fact
 from shelfline.plans import publish
 from shelfline.sources.csv_files import read_typed_csv
@@ -101,3 +102,30 @@ def test_fact_as_of_equals_recomputation(spark):
     got = reports.weekly_fact_as_of(spark, folder, saturday)
     assert _rows(got.drop("run_date")) == _rows(_fact_as_of(read_all_retail(spark, folder), saturday))
     assert got.agg(F.max("end_day_of_wk")).first()[0] == saturday
+
+
+def test_run_dates_share_one_computation_of_the_fact(spark, scratch, monkeypatch):
+    calls = []
+
+    def counted(*tables):
+        calls.append(tables)
+        return weekly_fact(*tables)
+
+    for module in (weekly, publish):
+        monkeypatch.setattr(module, "weekly_fact", counted)
+    days = (dt.date(2023, 3, 4), dt.date(2023, 6, 30))
+    back = reports.parquet_snapshot_write(spark, data_dir("sf0.001"), root=scratch, run_dates=days)
+    tables = read_all_retail(spark, data_dir("sf0.001"))
+    for r in days:
+        assert _rows(back.where(F.col("run_date") == F.lit(r)).drop("run_date")) == _rows(
+            _fact_as_of(tables, r))
+    assert len(calls) == 1
+
+
+def test_compressed_snapshot_reads_back_unchanged(spark, scratch):
+    store = reports.read_retail(spark, data_dir("odd"), "store")
+    r = dt.date(2024, 1, 6)
+    publish.snapshot_export(spark, {"store": store}, scratch, r, compression="gzip")
+    path = f"{scratch}/store_20240106.csv"
+    assert all(f.endswith(".csv.gz") for f in spark.read.text(path).inputFiles())
+    assert _rows(read_typed_csv(spark, path, "store")) == _rows(store)
