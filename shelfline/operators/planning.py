@@ -38,25 +38,34 @@ def lost_sales_estimate(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     An out-of-stock day loses what the product sells there on a normal day (the
     mean over days in stock) less what it still sold, and never less than
     nothing. Lost units are valued at the mean price of days in stock.
+
+    Stock rows and sales lines of a store and product are sorted by day together,
+    so that each line learns its day's stock without a table of all days in memory.
     """
-    flag = F.when(F.col("out_of_stock_flg").isin(0, 1), F.col("out_of_stock_flg"))
-    days = (inventory.dropna(subset=[*SERIES, "cal_dt"]).groupBy(*SERIES, "cal_dt")
-            .agg(F.max(flag).alias("out")).where(F.col("out").isNotNull()))
-    sold = (sales.groupBy(*SERIES, F.col("trans_dt").alias("cal_dt"))
-            .agg(F.sum("sales_qty").alias("units"), F.sum("sales_amt").alias("amt")))
-    units = F.coalesce(F.col("units"), F.lit(0))
-    in_stock = F.col("out") == 0
+    key = [*SERIES, "cal_dt"]
+    flags = inventory.where(F.col("out_of_stock_flg").isin(0, 1)).select(
+        *key, F.col("out_of_stock_flg").alias("out"))
+    lines = sales.select(*SERIES, F.col("trans_dt").alias("cal_dt"), "sales_qty", "sales_amt")
+    rows = (flags.unionByName(lines, allowMissingColumns=True).dropna(subset=key)
+            .repartition(*SERIES))
+    before = F.lag("cal_dt").over(Window.partitionBy(*SERIES).orderBy("cal_dt"))
+    days = (rows.withColumn("new_day", ~before.eqNullSafe(F.col("cal_dt")))
+            .withColumn("out", F.max("out").over(Window.partitionBy(*key)))
+            .where(F.col("out").isNotNull()))
+    # One row for each day out of stock, and one without a day for all days in stock.
+    sold = (days.groupBy(*SERIES, F.when(F.col("out") == 1, F.col("cal_dt")).alias("cal_dt"))
+            .agg(F.count_if("new_day").alias("days"),
+                 F.coalesce(F.sum("sales_qty"), F.lit(0)).alias("units"),
+                 F.coalesce(F.sum("sales_amt"), F.lit(0)).alias("amt")))
     series = Window.partitionBy(*SERIES)
-    usual = (days.join(sold, [*SERIES, "cal_dt"], "left")
-             .select(*SERIES, "cal_dt", "out", units.cast("double").alias("units"),
-                     F.sum(F.when(in_stock, units)).over(series).alias("stocked_units"),
-                     F.sum(F.when(in_stock, F.coalesce(F.col("amt"), F.lit(0))))
-                     .over(series).alias("stocked_amt"),
-                     F.count_if(in_stock).over(series).alias("stocked_days")))
+    usual = sold.select(
+        *key, F.col("units").cast("double").alias("units"),
+        *[F.max(F.when(F.col("cal_dt").isNull(), F.col(c))).over(series).alias(f"stocked_{c}")
+          for c in ("units", "amt", "days")])
     normal = F.try_divide(F.col("stocked_units").cast("double"), F.col("stocked_days"))
     price = F.try_divide(F.col("stocked_amt").cast("double"), F.col("stocked_units").cast("double"))
     lost = F.when(normal.isNotNull(), F.greatest(normal - F.col("units"), F.lit(0.0)))
-    return (usual.where("out = 1")
+    return (usual.where(F.col("cal_dt").isNotNull())
             .groupBy(week_end_date("cal_dt").alias("end_day_of_wk"), "prod_key", "store_key")
             .agg(F.count(F.lit(1)).alias("out_of_stock_days"), F.sum(lost).alias("lost_units"),
                  F.first(price).alias("price"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline import reports
 from shelfline.operators import audits_sql, planning_sql, reporting_sql, weekly_sql
-from shelfline.operators.revisions import earlier_batch
+from shelfline.operators.revisions import earlier_batch, touched_keys
 from shelfline.operators.weekly import weekly_fact
 from shelfline.plans.merge import merge_sales_batch
 from shelfline.sources.fact_store import write_fact_table
@@ -100,3 +100,24 @@ def test_units_quantiles_rank_error(spark):
             slack = max(1, 0.01 * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= slack, (prod, q, got)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_weekly_totals_add_no_shuffle(spark):
+    lines = _plan(reports.weekly_fact(spark, data_dir("sf0.001"))).splitlines()
+    partial = next(i for i, line in enumerate(lines) if "partial_sum(sales_qty" in line)
+    assert "HashAggregate" in lines[partial - 1]
+
+
+def test_touched_keys_are_found_where_lines_meet_stock(spark):
+    tables = [reports.read_retail(spark, data_dir("sf0.001"), t)
+              for t in ("sales", "inventory", "calendar")]
+    assert "Exchange" not in _plan(touched_keys(*tables)).split("Join")[0]
+
+
+@pytest.mark.parametrize("report", [reports.inventory_duplicate_keys, reports.lost_sales_estimate])
+def test_tasks_that_read_files_hold_no_table_of_keys(spark, report):
+    assert "Aggregate" not in _plan(report(spark, data_dir("sf0.001"))).split("Exchange")[-1]
