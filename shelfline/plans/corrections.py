@@ -76,10 +76,15 @@ def take_back(spark: SparkSession, path: str, correction: str, matches: DataFram
     overwrite_weeks(read_stored(spark, f"{staging}/rows"), path)
 
 
-def _split(rows: DataFrame, key: list[str], order: list) -> tuple[DataFrame, DataFrame]:
-    """The first row of each key, and the rows that it supersedes."""
+def _split(spark: SparkSession, rows: DataFrame, key: list[str], order: list,
+           path: str) -> tuple[DataFrame, DataFrame]:
+    """The first row of each key, and the rows that it supersedes.
+
+    Both are read several times, so the rows are kept at ``path`` once they are in order.
+    """
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    placed = rows.withColumn("_place", place)
+    rows.withColumn("_place", place).write.parquet(path)
+    placed = spark.read.parquet(path)
     return (placed.where("_place = 1").drop("_place"), placed.where("_place > 1").drop("_place"))
 
 
@@ -94,11 +99,14 @@ def repeats_taken_back(spark: SparkSession, sales: DataFrame, inventory: DataFra
     """
     path = f"{root}/fact"
     publish_correctable(sales, inventory, calendar, path)
-    write_fact_table(read_stored(spark, path), f"{root}/before")
+    overwrite_weeks(read_stored(spark, path), f"{root}/before")
     quantities = ["inventory_on_hand_qty", "inventory_on_order_qty", "out_of_stock_flg"]
-    stock, superseded = _split(inventory, ["cal_dt", "store_key", "prod_key"],
-                               [F.desc_nulls_last(c) for c in quantities])
-    days, repeated = _split(calendar, ["cal_dt"], ["day_of_wk_num"])
+    staging = work_dir(spark, "repeats")
+    stock, superseded = _split(
+        spark, inventory.select("cal_dt", "store_key", "prod_key", *quantities),
+        ["cal_dt", "store_key", "prod_key"], [F.desc_nulls_last(c) for c in quantities],
+        f"{staging}/stock")
+    days, repeated = _split(spark, calendar, ["cal_dt"], ["day_of_wk_num"], f"{staging}/days")
     resent = sales_duplicate_lines(sales).withColumn(
         "copy", F.explode(F.sequence(F.lit(2).cast("bigint"), "copies"))).drop("copy", "copies")
     # Each step sees what the ones before have left, so every match is taken back once.

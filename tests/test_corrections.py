@@ -39,3 +39,12 @@ def test_equals_the_fact_over_the_rows_that_remain(spark, scratch, scale):
         again = corrections.read_stored(spark, f"{scratch}/fact")
         assert (normalise(map(tuple, again.select(*got.columns).collect())) == after) == same
         assert same == (touched > 0)
+
+
+def test_stock_rows_are_put_in_order_once(spark, scratch):
+    rows = spark.createDataFrame([(1, 5), (1, 7), (2, None)], "k INT, v INT")
+    first, rest = corrections._split(spark, rows, ["k"], [F.desc_nulls_last("v")], f"{scratch}/rows")
+    assert normalise(map(tuple, first.collect())) == normalise([(1, 7), (2, None)])
+    assert [tuple(r) for r in rest.collect()] == [(1, 5)]
+    for part in (first, rest):
+        assert "Window" not in part._jdf.queryExecution().executedPlan().toString()
