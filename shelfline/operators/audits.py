fact_from_deltas: find re-sent sales lines by sorting

Symptom: fact_from_deltas spilled to disk while it looked for re-sent sales lines, also on tables that fit its other steps.
Evidence: Over 10 million sales lines with about 180 MB a task, all 599 MB of spill came from the tasks that read the sales files. Each built a table of all its lines in all twelve columns, which saved almost nothing as few lines repeat.
Fix: Lines are dealt out first and sorted, copies are numbered, and only repeated lines are aggregated, as for repeated stock keys.
Effect: at 1 GB of input CPU 1838 -> 1694 s, shuffle 7.51 -> 7.50 GB, spill 3.02 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 868 -> 663 MB; at 6 GB of input CPU 8746 -> 8070 s, shuffle 47.93 -> 47.84 GB, spill 17.80 -> 0.00 GB, read 15.73 -> 15.73 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 1376 -> 772 MB; with hot keys, at 1 GB of input CPU 1729 -> 1557 s, shuffle 7.25 -> 7.29 GB, spill 2.84 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 36 -> 15 s, peak JVM execution memory of a task 868 -> 663 MB.

@@ -1,10 +1,9 @@
 """Data-quality audits of the sales and inventory feeds.
 
-Every audit is distributed: repeated sales lines are counted with partial
-aggregation (so one heavily repeated line collapses map-side), and per-series work
-(gaps, streaks) runs in windows partitioned by store and product after
-de-duplicating to one row per day, so a partition never holds more rows than
-the series has days.
+Every audit is distributed: repeated rows are found by sorting, which needs
+less memory than a table of all rows, and per-series work (gaps, streaks) runs
+in windows partitioned by store and product after de-duplicating to one row per
+day, so a partition never holds more rows than the series has days.
 """
 
 from __future__ import annotations
@@ -77,10 +76,14 @@ def inventory_duplicate_keys(inventory: DataFrame) -> DataFrame:
 
 
 def sales_duplicate_lines(sales: DataFrame) -> DataFrame:
-    """Distinct sales rows (all twelve columns, nulls equal) that occur two or more times."""
+    """Distinct sales rows (all twelve columns, nulls equal) that occur two or more times.
+
+    Few lines repeat, so copies are numbered in sorted rows and only they are aggregated.
+    """
     cols = column_names("sales")
-    return (sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") >= 2))
+    copy = F.row_number().over(Window.partitionBy(*cols).orderBy(cols[0]))
+    return (sales.select(*cols, copy.alias("copy")).where("copy > 1").groupBy(*cols)
+            .agg(F.max("copy").cast("bigint").alias("copies")))
 
 
 def _series_days(inventory: DataFrame, condition: Column | None = None) -> DataFrame:

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+import datetime as dt
 import math
+from decimal import Decimal as D
 
 import pytest
 from helpers import assert_same_rows, data_dir, duck_rows
 from pyspark.sql import functions as F
 
-from shelfline import reports
+from shelfline import reports, schemas
 from shelfline.operators import audits_sql, planning_sql, reporting_sql, weekly_sql
+from shelfline.operators.audits import sales_duplicate_lines
 from shelfline.operators.revisions import earlier_batch, touched_keys
 from shelfline.operators.weekly import weekly_fact
 from shelfline.plans.merge import merge_sales_batch
@@ -118,6 +121,17 @@ def test_touched_keys_are_found_where_lines_meet_stock(spark):
     assert "Exchange" not in _plan(touched_keys(*tables)).split("Join")[0]
 
 
-@pytest.mark.parametrize("report", [reports.inventory_duplicate_keys, reports.lost_sales_estimate])
+@pytest.mark.parametrize("report", [reports.inventory_duplicate_keys, reports.lost_sales_estimate,
+                                    reports.sales_duplicate_lines])
 def test_tasks_that_read_files_hold_no_table_of_keys(spark, report):
     assert "Aggregate" not in _plan(report(spark, data_dir("sf0.001"))).split("Exchange")[-1]
+
+
+def test_repeated_lines_are_equal_in_every_column_nulls_too(spark):
+    # Made-up sales lines: three copies full of nulls, two plain ones, and near copies of both.
+    line = (1, 7, 3, dt.date(2024, 1, 2), 900, *[D("2.00")] * 7)
+    unknown = (1, None, None, None, None, D("2.00"), *[None] * 6)
+    rows = [unknown, line, (*line[:11], None), unknown, (2, *unknown[1:]), line, unknown]
+    sales = spark.createDataFrame(rows, schemas.table_schema("sales"))
+    assert {tuple(r) for r in sales_duplicate_lines(sales).collect()} == {(*line, 2), (*unknown, 3)}
+    assert sales_duplicate_lines(sales.limit(0)).count() == 0
