stock_balance: sort stock and sales once instead of holding tables of days and lines

Symptom: stock_balance spilled to disk while reading its files, and shuffled stock three times and sales twice.
Evidence: Over 10 million sales lines and 5.7 million stock rows with about 180 MB a task, all 303 MB of spill came from the tasks that read files. Each built a table of all its lines or days, though nearly all rows differ.
Fix: Rows are dealt out as they are and sorted once; restated stock and repeated lines are then found side by side. Sales arrive where their day is added up and joined, so their second shuffle goes, and one of stock.
Effect: at 1 GB of input CPU 1223 -> 774 s, shuffle 4.87 -> 3.86 GB, spill 1.37 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 54 -> 16 s, peak JVM execution memory of a task 885 -> 285 MB; at 6 GB of input CPU 6571 -> 3655 s, shuffle 30.28 -> 23.17 GB, spill 10.00 -> 0.00 GB, read 4.64 -> 4.64 GB, longest task 57 -> 18 s, peak JVM execution memory of a task 973 -> 537 MB; with hot keys, at 1 GB of input CPU 1151 -> 719 s, shuffle 4.52 -> 3.64 GB, spill 1.41 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 57 -> 16 s, peak JVM execution memory of a task 885 -> 352 MB.

@@ -81,21 +81,34 @@ def stock_balance(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     they are the change that sales and waste leave unexplained. Days whose own
     or previous closing stock is unknown are left out. Restated stock counts at
     its greatest, and sales lines that were sent again count once.
+
+    Restated and repeated rows are found by sorting, as nearly all rows differ and
+    a table of them would need more memory. One sort of each side serves all steps.
     """
     key = [*SERIES, "cal_dt"]
+    day = Window.partitionBy(*key)
     quantity = lambda c: c.cast("decimal(38,2)")
     none = F.lit(0)
-    stock = (inventory.dropna(subset=key).groupBy(*key)
-             .agg(F.max("inventory_on_hand_qty").alias("closing_qty"),
-                  F.coalesce(F.max("waste_qty"), none).alias("wasted_qty"))
-             .where(F.col("closing_qty").isNotNull()))
+    greatest_first = day.orderBy(F.desc("inventory_on_hand_qty"))
+    stock = (inventory.dropna(subset=key).repartition(*SERIES)
+             .withColumn("_place", F.row_number().over(greatest_first))
+             .withColumn("wasted_qty", F.coalesce(F.max("waste_qty").over(day), none))
+             .withColumnRenamed("inventory_on_hand_qty", "closing_qty")
+             .where("_place = 1 AND closing_qty IS NOT NULL")
+             .select(*key, "closing_qty", "wasted_qty"))
     before = Window.partitionBy(*SERIES).orderBy("cal_dt")
     days = (stock.withColumn("opening_qty", F.lag("closing_qty").over(before))
             .withColumn("_since", F.date_diff("cal_dt", F.lag("cal_dt").over(before)))
             .where("_since = 1"))
-    sold = (sales.dropna(subset=[*SERIES, "trans_dt"]).distinct()
-            .groupBy(*SERIES, F.col("trans_dt").alias("cal_dt"))
-            .agg(F.sum("sales_qty").alias("sold_qty")))
+    lines = sales.dropna(subset=[*SERIES, "trans_dt"]).withColumnRenamed("trans_dt", "cal_dt")
+    alike_together = day.orderBy(*[c for c in lines.columns if c not in key])
+    # Copies of a line share its rank, which is the place of the first one.
+    first_copy = F.col("_place") == F.col("_rank")
+    sold = (lines.repartition(*key)
+            .withColumns({"_place": F.row_number().over(alike_together),
+                          "_rank": F.rank().over(alike_together)})
+            .withColumn("sold_qty", F.sum(F.when(first_copy, F.col("sales_qty"))).over(day))
+            .where("_place = 1").select(*key, "sold_qty"))
     counted = days.join(sold, key, "left").withColumn(
         "sold_qty", F.coalesce("sold_qty", none))
     rest = (F.col("closing_qty") - F.col("opening_qty") + F.col("sold_qty")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfline import reports, schemas
 from shelfline.operators import audits_sql, planning_sql, reporting_sql, weekly_sql
 from shelfline.operators.audits import sales_duplicate_lines
+from shelfline.operators.planning import stock_balance
 from shelfline.operators.revisions import earlier_batch, touched_keys
 from shelfline.operators.weekly import weekly_fact
 from shelfline.plans.merge import merge_sales_batch
@@ -122,7 +123,7 @@ def test_touched_keys_are_found_where_lines_meet_stock(spark):
 
 
 @pytest.mark.parametrize("report", [reports.inventory_duplicate_keys, reports.lost_sales_estimate,
-                                    reports.sales_duplicate_lines])
+                                    reports.sales_duplicate_lines, reports.stock_balance])
 def test_tasks_that_read_files_hold_no_table_of_keys(spark, report):
     assert "Aggregate" not in _plan(report(spark, data_dir("sf0.001"))).split("Exchange")[-1]
 
@@ -135,3 +136,24 @@ def test_repeated_lines_are_equal_in_every_column_nulls_too(spark):
     sales = spark.createDataFrame(rows, schemas.table_schema("sales"))
     assert {tuple(r) for r in sales_duplicate_lines(sales).collect()} == {(*line, 2), (*unknown, 3)}
     assert sales_duplicate_lines(sales.limit(0)).count() == 0
+
+
+def test_stock_balance_with_restated_stock_and_repeated_lines(spark):
+    # Made-up rows of one product: (day, on hand, wasted) and (basket, day, units, price).
+    day = lambda n: n and dt.date(2024, 1, n)
+    stock = [(1, 5, None), (1, 8, None), (1, None, 1), (2, None, 2), (2, 6, None), (3, None, 9),
+             (4, 3, None), (5, 4, None), (None, 7, None)]
+    lines = [(1, 2, 1, None), (1, 2, 1, None), (1, 2, 1, 3), (2, 2, None, None), (3, 2, -4, None),
+             (4, None, 9, None), (5, 3, 9, None), (None, 5, None, None)]
+    inventory = spark.createDataFrame(
+        [(day(n), 3, 7, *[None if x is None else D(x) for x in (held, 0)], None,
+          None if wasted is None else D(wasted), None, None) for n, held, wasted in stock]
+        + [(day(2), None, 7, D(1), *[None] * 5)], schemas.table_schema("inventory"))
+    sales = spark.createDataFrame(
+        [(basket, 7, 3, day(n), None, None if units is None else D(units),
+          None if price is None else D(price), *[None] * 5) for basket, n, units, price in lines],
+        schemas.table_schema("sales"))
+    got = {r["cal_dt"].day: [int(x) for x in r[3:]] for r in stock_balance(sales, inventory).collect()}
+    # Opening, sold, wasted, received, missing, closing.
+    assert got == {2: [8, -2, 2, 0, 2, 6], 5: [3, 0, 0, 1, 0, 4]}
+    assert stock_balance(sales, inventory.limit(0)).count() == 0
